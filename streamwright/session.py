@@ -2,12 +2,15 @@
 
 Jobs that must write intermediate or final tables (quarantines, stream
 checkpoints, reports) put them under the folder the cluster names in
-``spark.checkpoint.dir``.  That folder is shared storage on a cluster; no job
-falls back to a machine-local temporary folder on its own.
+``spark.checkpoint.dir``.  That folder is shared storage on a cluster and
+jobs never replace it with a machine-local folder there; only a
+single-machine session (a ``local`` master) without the setting gets a fresh
+local folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,6 +47,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session (tests, a laptop) has no shared storage to
+        # name; a fresh local folder is the shared folder of that one machine.
+        root = tempfile.mkdtemp(prefix="streamwright-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
     if not root:
         raise ValueError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root.rstrip("/")
