@@ -57,8 +57,20 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table (a file or a folder of files) as a file stream."""
+    """Read the table file ``<name>.parquet`` of a folder as a file stream.
+
+    The stream source watches the folder and picks only that table's file.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(tables_dir)
+
+
+def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read every Parquet file landing in ``folder`` as a file stream."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(table_path(tables_dir, name))
+    return reader.parquet(folder)
