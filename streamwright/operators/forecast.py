@@ -133,10 +133,11 @@ def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
 def upsert_winners(rows: DataFrame) -> DataFrame:
     """One row per (series, time): the one from the largest (partition, offset).
 
-    The choice is a maximum, so it is commutative and idempotent: merging the
+    Two frames ending in the same record are told apart by frame number.  The
+    choice is a maximum, so it is commutative and idempotent: merging the
     same rows again, or in any split of batches, leaves the same result.
     """
-    best = F.max_by(F.struct("predicted", "actual", "partition", "offset"),
-                    F.struct("partition", "offset"))
+    best = F.max_by(F.struct("predicted", "actual", "partition", "offset", "frame_no"),
+                    F.struct("partition", "offset", "frame_no"))
     return (rows.groupBy(SERIES, "time").agg(best.alias("b"))
-            .select(SERIES, "time", "b.predicted", "b.actual", "b.partition", "b.offset"))
+            .select(SERIES, "time", "b.predicted", "b.actual", "b.partition", "b.offset", "b.frame_no"))

@@ -238,6 +238,6 @@ def forecast_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None
     """Merge last-value forecasts into a table keyed by (series, time)."""
     from streamwright.plans.merge import merge_forecasts
     fc = forecast.last_value_forecasts(_frames(spark, tables_dir), REFERENCE_CORRECTION)
-    rows = fc.select("series", "time", "predicted", "actual", "partition", "offset")
+    rows = fc.select("series", "time", "predicted", "actual", "partition", "offset", "frame_no")
     target = target_dir or new_work_dir(spark, "forecast-upsert")
     return merge_forecasts(spark, target, rows)

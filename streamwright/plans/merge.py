@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from streamwright.operators.forecast import upsert_winners
 
-COLUMNS = ["series", "time", "predicted", "actual", "partition", "offset"]
+COLUMNS = ["series", "time", "predicted", "actual", "partition", "offset", "frame_no"]
+REPORTED = COLUMNS[:-1]
 
 
 def latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[int | None, DataFrame | None]:
@@ -41,4 +42,4 @@ def merge_forecasts(spark: SparkSession, target_dir: str, updates: DataFrame) ->
     nxt = 0 if version is None else version + 1
     path = f"{target_dir.rstrip('/')}/snapshot={nxt}"
     upsert_winners(rows).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*REPORTED)
