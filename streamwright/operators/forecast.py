@@ -21,7 +21,7 @@ SERIES = "series"
 
 def last_flow(lag: int = 12):
     """The 12th input flow: the last-value forecast, and what the job calls 'actual'."""
-    return F.element_at("flows", lag)
+    return F.try_element_at(F.col("flows"), F.lit(lag))
 
 
 def last_value_forecasts(frames: DataFrame, correction: Correction | None = REFERENCE_CORRECTION,

@@ -142,8 +142,8 @@ def frame_columns(groups: DataFrame, lag: int = LAG) -> DataFrame:
     return groups.select(
         SERIES, "frame_no", "partition", "offset",
         F.slice("vals", 1, lag).alias("flows"),
-        F.element_at("vals", lag + 1).alias("supplied_flow"),
-        F.element_at("vals", lag + 2).alias("time"),
+        F.try_element_at(F.col("vals"), F.lit(lag + 1)).alias("supplied_flow"),
+        F.try_element_at(F.col("vals"), F.lit(lag + 2)).alias("time"),
         "bad_fields")
 
 
@@ -222,8 +222,8 @@ def frames_by_message(records: DataFrame, lag: int = LAG) -> DataFrame:
            .where(F.forall("frame", lambda x: x.isNotNull())))
     return out.select("partition", "offset", F.col("frame_in_record").cast("int"), SERIES,
                       F.slice("frame", 1, lag).alias("flows"),
-                      F.element_at("frame", lag + 1).alias("supplied_flow"),
-                      F.element_at("frame", lag + 2).alias("time"))
+                      F.try_element_at(F.col("frame"), F.lit(lag + 1)).alias("supplied_flow"),
+                      F.try_element_at(F.col("frame"), F.lit(lag + 2)).alias("time"))
 
 
 def misaligned_series(records: DataFrame, width: int = WIDTH,

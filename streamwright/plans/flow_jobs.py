@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwright.functions.correction import REFERENCE_CORRECTION
+from streamwright.functions.correction import DEFAULT_SCALE, REFERENCE_CORRECTION
 from streamwright.operators import fields, forecast, framing, records
+from streamwright.operators.fitting import finite_frames, fit_readout, model_rows, reservoir
 from streamwright.operators.models import load_models, model_weights_check
 from streamwright.operators.scoring import score_frames
 from streamwright.session import new_work_dir
@@ -241,3 +242,53 @@ def forecast_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None
     rows = fc.select("series", "time", "predicted", "actual", "partition", "offset", "frame_no")
     target = target_dir or new_work_dir(spark, "forecast-upsert")
     return merge_forecasts(spark, target, rows)
+
+
+# Backfill and refit ---------------------------------------------------------
+
+def flow_backfill_forecast(spark: SparkSession, tables_dir: str, group_id: str = "flow-forecast-backfill",
+                           out_dir: str | None = None) -> DataFrame:
+    """Forecast every frame from a group's committed positions onward.
+
+    Writes, under ``out_dir``: the report (replaced on every run, so a rerun
+    leaves no duplicates), the rejected frames, and afterwards the group's
+    new commit per partition (the offset after the last record read), in the
+    ``consumer_offsets`` layout.  Returns the report as written.
+    """
+    out = out_dir or new_work_dir(spark, "flow-backfill")
+    offsets = read_table(spark, tables_dir, CONSUMER_OFFSETS)
+    recs = records.records_from_positions(_records(spark, tables_dir), offsets, group_id)
+    every = materialize(framing.frames_with_rejects(recs), f"{out}/frames")
+    every.where(F.col("bad_fields") > 0).select(
+        "series", "frame_no", "partition", "offset", "bad_fields"
+    ).write.mode("overwrite").parquet(f"{out}/quarantine")
+    report = forecast.forecast_report(forecast.last_value_forecasts(
+        every.where(F.col("bad_fields") == 0)))
+    written = materialize(report, f"{out}/report")
+    (recs.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
+     .select(F.lit(group_id).alias("group_id"), "topic", "partition", "committed_offset",
+             F.lit("backfill").alias("commit_metadata"),
+             F.current_timestamp().alias("committed_at"))
+     .write.mode("append").parquet(f"{out}/commits"))
+    return written
+
+
+def fit_flow_forecaster(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                        test_from: float = 1772928000.0, model_id: str = "flow-refit") -> DataFrame:
+    """Refit the forecaster on frames before ``test_from``; score the rest.
+
+    The fitted model is written in the ``flow_models``/``model_weights``
+    layout under ``out_dir`` and read back through the same check and loader
+    the streaming job uses, so the returned predictions are what the job
+    would produce with it.
+    """
+    out = out_dir or new_work_dir(spark, "flow-refit")
+    frames = materialize(finite_frames(_frames(spark, tables_dir)), f"{out}/frames")
+    spec = fit_readout(frames.where(F.col("time") < test_from), reservoir(model_id, DEFAULT_SCALE))
+    models, weights = model_rows(spark, spec, note=f"readout refit on frames before {test_from:.0f}")
+    models.write.mode("overwrite").parquet(f"{out}/flow_models")
+    weights.write.mode("overwrite").parquet(f"{out}/model_weights")
+    specs = load_models(spark.read.parquet(f"{out}/flow_models"),
+                        spark.read.parquet(f"{out}/model_weights"), [model_id])
+    test = frames.where(F.col("time") >= test_from)
+    return score_frames(test, specs).select("series", "frame_no", F.col("corrected").alias("predicted"))
