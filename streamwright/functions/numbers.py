@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from streamwright.functions.columns import as_col
 
 # Characters Java's String.trim removes: everything from U+0000 to U+0020.
-_TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # The accepted number forms after trimming.
 NUMBER_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
 
@@ -41,7 +41,7 @@ def non_empty_fields(value) -> Column:
 
 def trim_java(token) -> Column:
     """Remove leading and trailing characters U+0000..U+0020."""
-    return F.regexp_replace(as_col(token), _TRIM_PATTERN, "")
+    return F.trim(as_col(token), F.lit(_TRIM_CHARS))
 
 
 def is_number(token) -> Column:
@@ -50,11 +50,12 @@ def is_number(token) -> Column:
 
 
 def _parse_trimmed(t: Column) -> Column:
-    """Parse an already-validated, trimmed field to a double."""
-    return (F.when(t.endswith("NaN"), F.lit(float("nan")))
-            .when(t == "-Infinity", F.lit(float("-inf")))
-            .when(t.endswith("Infinity"), F.lit(float("inf")))
-            .otherwise(t.try_cast("double")))
+    """Parse an already-validated, trimmed field to a double.
+
+    The cast reads decimals, ``NaN`` and signed ``Infinity``; the one valid
+    form it does not read is a signed ``NaN``, which is NaN.
+    """
+    return F.coalesce(t.try_cast("double"), F.lit(float("nan")))
 
 
 def parse_number(token) -> Column:

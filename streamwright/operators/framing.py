@@ -20,10 +20,10 @@ Distributed plan (no series is ever gathered into one task):
    bounded number of records whatever the skew between series, and the
    per-chunk table is small enough for adaptive execution to broadcast it
    when its measured size allows.
-3. Frames lying wholly inside one record are cut there with array slicing
-   (no shuffle).  Only the values at record edges that belong to frames
-   spanning records are exploded and regrouped by (series, frame number),
-   each group holding at most ``width`` values.
+3. Each record emits one slice per frame it overlaps; one hash aggregation
+   on (series, frame number) stitches at most ``width`` slices per frame.
+   Records holding whole frames emit one slice per frame, so the shuffle
+   moves about one row per frame, never one row per value.
 """
 
 from __future__ import annotations
@@ -87,10 +87,16 @@ def with_start_ordinals(recs: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) ->
         .drop("chunk_start", "local_start")
 
 
-def frame_groups(recs: DataFrame, width: int = WIDTH, whole_frame_shortcut: bool = True) -> DataFrame:
+def frame_groups(recs: DataFrame, width: int = WIDTH) -> DataFrame:
     """All groups of ``width`` values per series, complete or pending.
 
     Input: records with ``series, topic, partition, offset, vals, n, start``.
+    Each record emits one piece per frame it overlaps: the contiguous slice
+    of its values that falls in that frame.  One hash aggregation on
+    (series, frame number) stitches the pieces (at most ``width`` per frame)
+    in slot order.  A record holding whole frames emits one piece per frame,
+    so the shuffle moves about one row per frame, not one per value.
+
     Output columns: ``series, frame_no, size`` (values present, ``width`` for
     a complete group), ``bad_fields`` (null slots), ``vals`` (the values in
     order, ``size`` long) and ``partition``/``offset`` of the record holding
@@ -98,43 +104,29 @@ def frame_groups(recs: DataFrame, width: int = WIDTH, whole_frame_shortcut: bool
     """
     w = F.lit(int(width))
     s, n = F.col("start"), F.col("n")
-    first_full = F.floor((s + w - 1) / w)          # first frame starting inside the record
-    end_full = F.floor((s + n) / w)                # frames before this end inside the record
-    has_full = (end_full > first_full) if whole_frame_shortcut else F.lit(False)
-
-    # Frames wholly inside one record: sliced in place, no shuffle.
-    full = (recs.where(has_full)
-            .select(SERIES, "partition", "offset", "vals", "start",
-                    F.explode(F.sequence(first_full, end_full - 1)).alias("frame_no"))
-            .select(SERIES, F.col("frame_no").cast("long"),
-                    F.slice("vals", (F.col("frame_no") * w - F.col("start") + 1).cast("int"),
-                            int(width)).alias("vals"),
-                    "partition", "offset")
-            .select(SERIES, "frame_no", F.lit(int(width)).alias("size"),
-                    F.size(F.filter("vals", lambda x: x.isNull())).alias("bad_fields"),
-                    "vals", "partition", "offset"))
-
-    # Values outside those frames: explode and regroup by (series, frame).
-    indexed = F.transform("vals", lambda x, i: F.struct(i.alias("pos"), x.alias("value")))
-    edge = F.filter(indexed, lambda e: ~has_full
-                    | (s + e["pos"] < first_full * w) | (s + e["pos"] >= end_full * w))
-    frags = (recs.select(SERIES, "partition", "offset", "start", F.explode(edge).alias("e"))
-             .select(SERIES, "partition", "offset",
-                     (F.col("start") + F.col("e.pos")).alias("ordinal"), F.col("e.value").alias("value"))
-             .withColumn("frame_no", F.floor(F.col("ordinal") / w).cast("long"))
-             .withColumn("slot", (F.col("ordinal") % w).cast("int")))
-    last = F.col("slot") == int(width) - 1
-    aggs = [F.count(F.lit(1)).alias("size"), F.count("value").alias("good"),
-            F.max(F.when(last, F.col("partition"))).alias("partition"),
-            F.max(F.when(last, F.col("offset"))).alias("offset")]
-    aggs += [F.max(F.when(F.col("slot") == k, F.col("value"))).alias(f"v{k}") for k in range(width)]
-    grouped = (frags.groupBy(SERIES, "frame_no").agg(*aggs)
-               .select(SERIES, "frame_no", F.col("size").cast("int").alias("size"),
-                       (F.col("size") - F.col("good")).cast("int").alias("bad_fields"),
-                       F.slice(F.array(*[F.col(f"v{k}") for k in range(width)]), 1,
-                               F.col("size").cast("int")).alias("vals"),
-                       "partition", "offset"))
-    return full.unionByName(grouped)
+    first = F.floor(s / w)
+    last = F.floor((s + n - 1) / w)
+    frames = F.when(n > 0, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
+    lo = F.greatest(s, F.col("frame_no") * w)
+    hi = F.least(s + n, (F.col("frame_no") + 1) * w)
+    pieces = (recs.select(SERIES, "partition", "offset", "vals", "start", "n",
+                          F.explode(frames).alias("frame_no"))
+              .select(SERIES, F.col("frame_no").cast("long").alias("frame_no"),
+                      (lo - F.col("frame_no") * w).cast("int").alias("slot"),
+                      F.slice("vals", (lo - s + 1).cast("int"), (hi - lo).cast("int")).alias("piece"),
+                      "partition", "offset"))
+    grouped = (pieces.groupBy(SERIES, "frame_no")
+               .agg(F.sort_array(F.collect_list(F.struct("slot", "piece"))).alias("pieces"),
+                    F.max_by(F.struct("partition", "offset"), "slot").alias("end")))
+    vals = F.flatten(F.transform("pieces", lambda p: p["piece"]))
+    return (grouped.select(SERIES, "frame_no", vals.alias("vals"),
+                           F.col("end.partition").alias("end_partition"),
+                           F.col("end.offset").alias("end_offset"))
+            .select(SERIES, "frame_no", F.size("vals").alias("size"),
+                    (F.size("vals") - F.size(F.array_compact("vals"))).alias("bad_fields"),
+                    "vals",
+                    F.when(F.size("vals") == int(width), F.col("end_partition")).alias("partition"),
+                    F.when(F.size("vals") == int(width), F.col("end_offset")).alias("offset")))
 
 
 def frame_columns(groups: DataFrame, lag: int = LAG) -> DataFrame:
@@ -148,10 +140,10 @@ def frame_columns(groups: DataFrame, lag: int = LAG) -> DataFrame:
 
 
 def framed(records: DataFrame, series: Column | None = None, lag: int = LAG,
-           chunk_offsets: int = CHUNK_OFFSETS, whole_frame_shortcut: bool = True) -> DataFrame:
+           chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Every group of a table of flow records (complete and pending)."""
     recs = with_start_ordinals(parsed_records(records, series), chunk_offsets)
-    return frame_groups(recs, lag + 2, whole_frame_shortcut)
+    return frame_groups(recs, lag + 2)
 
 
 def frames_with_rejects(records: DataFrame, **kw) -> DataFrame:
