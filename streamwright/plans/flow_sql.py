@@ -304,3 +304,7 @@ FRAMES_PER_PARTITION_SQL = ("WITH" + _GROUPS.replace(
 SELECT "partition", frame_no, "offset", vals[1:12] AS flows, vals[13] AS supplied_flow, vals[14] AS time
 FROM groups WHERE size = 14 AND bad_fields = 0
 """)
+
+# The stream job's frames carry no record identity.
+STREAM_FRAMES_SQL = FRAMES_PER_DETECTOR_SQL.replace(
+    'SELECT series, frame_no, "partition", "offset", vals[1:12]', 'SELECT series, frame_no, vals[1:12]')
