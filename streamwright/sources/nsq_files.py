@@ -1,0 +1,74 @@
+"""A broker client that replays a captured NSQ delivery log.
+
+The log is a Parquet table of deliveries (``msg_id, body, published_at,
+attempts, received_at, nsqd_address``), for example a dump of a channel.
+Each (broker, slot) hands out that broker's deliveries in ``received_at``
+order, split over slots by a stable hash of the message id; exact repeats
+and redeliveries in the log are handed out as the separate deliveries they
+were.  Acknowledged positions are kept in a small cursor file per
+(broker, slot), so a delivery that was handed out but not acknowledged is
+handed out again, as a broker would after its timeout.
+"""
+
+from __future__ import annotations
+
+import json
+import os
+import sys
+import uuid
+import zlib
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+class LogReplayClient:
+    def __init__(self, address: str, topic: str, channel: str, slot: int, options: dict):
+        self.address, self.slot = address, int(slot)
+        self.slots = int(options.get("slots_per_broker", "1"))
+        self.log = options["replay_log"]
+        state = options["replay_state_dir"].rstrip("/")
+        self.cursor_path = f"{state}/{address.replace(':', '_')}-slot{self.slot}.json"
+        self.state_dir = state
+        self.handed: list[str] = []
+        self.acked = 0
+
+    def _cursor(self) -> int:
+        try:
+            with open(self.cursor_path) as f:
+                return int(json.load(f)["acked"])
+        except FileNotFoundError:
+            return 0
+
+    def _rows(self) -> list[dict]:
+        table = pq.read_table(self.log, columns=["msg_id", "body", "published_at", "attempts",
+                                                 "received_at", "nsqd_address"],
+                              filters=[("nsqd_address", "=", self.address)])
+        order = pc.sort_indices(table, sort_keys=[("received_at", "ascending"), ("msg_id", "ascending"),
+                                                  ("attempts", "ascending")])
+        rows = table.take(order).to_pylist()
+        return [r for r in rows if zlib.crc32(r["msg_id"].encode()) % self.slots == self.slot]
+
+    def pending(self) -> int:
+        return max(0, len(self._rows()) - self._cursor())
+
+    def receive(self, max_messages: int, max_wait_seconds: float) -> list[dict]:
+        start = self._cursor()
+        batch = self._rows()[start:start + int(max_messages)]
+        self.handed = [r["msg_id"] for r in batch]
+        self.start = start
+        return batch
+
+    def finish(self, msg_id: str) -> None:
+        self.acked += 1
+
+    def close(self) -> None:
+        if self.handed and self.acked >= len(self.handed):
+            os.makedirs(self.state_dir, exist_ok=True)
+            staging = f"{self.cursor_path}.{uuid.uuid4().hex}"
+            with open(staging, "w") as f:
+                json.dump({"acked": self.start + len(self.handed)}, f)
+            os.replace(staging, self.cursor_path)
