@@ -55,26 +55,36 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
     return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
 
 
-def parsed_records(records: DataFrame, series: Column | None = None) -> DataFrame:
-    """Distinct live records with ``series`` and their parsed ``vals`` array.
+def parsed_records(records: DataFrame, series: Column | None = None,
+                   chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+    """Distinct live records with ``series``, ``chunk`` and their parsed ``vals``.
 
     ``series`` defaults to the key decoded as UTF-8 (null keys form one
     series).  Non-empty fields that are not numbers are null in their slot.
+
+    Records are hash-partitioned once by (topic, partition, offset chunk):
+    the identity de-duplication and the per-chunk window that follows both
+    run on that partitioning, so they share one shuffle.  A chunk holds at
+    most ``chunk_offsets`` identities, so no partition is skewed.
     """
     series = decode_utf8("key") if series is None else series
     vals = parse_values(decode_utf8("value"))
-    return (live_records(records)
-            .select(series.alias(SERIES), "topic", "partition", "offset", vals.alias("vals"))
+    chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
+    live = (records.where(F.col("value").isNotNull())
+            .select("key", "value", "topic", "partition", "offset", chunk.alias("chunk"))
+            .repartition("topic", "partition", "chunk")
+            .groupBy("topic", "partition", "chunk", "offset")
+            .agg(F.first("key").alias("key"), F.first("value").alias("value")))
+    return (live.select(series.alias(SERIES), "topic", "partition", "chunk", "offset", vals.alias("vals"))
             .withColumn("n", F.size("vals")))
 
 
-def with_start_ordinals(recs: DataFrame, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+def with_start_ordinals(recs: DataFrame) -> DataFrame:
     """Add ``start``: the series ordinal of each record's first value.
 
     Two-level prefix sum over (topic, partition, offset) order; see the module
-    docstring.  Also adds ``chunk`` (the record's offset chunk).
+    docstring.  ``recs`` carries ``chunk`` from :func:`parsed_records`.
     """
-    recs = recs.withColumn("chunk", F.floor(F.col("offset") / F.lit(int(chunk_offsets))))
     local = Window.partitionBy(SERIES, *_ORDER).orderBy("offset") \
         .rowsBetween(Window.unboundedPreceding, -1)
     recs = recs.withColumn("local_start", F.coalesce(F.sum("n").over(local), F.lit(0)))
@@ -142,7 +152,7 @@ def frame_columns(groups: DataFrame, lag: int = LAG) -> DataFrame:
 def framed(records: DataFrame, series: Column | None = None, lag: int = LAG,
            chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Every group of a table of flow records (complete and pending)."""
-    recs = with_start_ordinals(parsed_records(records, series), chunk_offsets)
+    recs = with_start_ordinals(parsed_records(records, series, chunk_offsets))
     return frame_groups(recs, lag + 2)
 
 
@@ -227,7 +237,7 @@ def misaligned_series(records: DataFrame, width: int = WIDTH,
     count was a multiple of ``width`` (from there on it never is again), and
     the final count modulo ``width``.
     """
-    recs = with_start_ordinals(parsed_records(records), chunk_offsets)
+    recs = with_start_ordinals(parsed_records(records, chunk_offsets=chunk_offsets))
     ends = recs.select(SERIES, "topic", "partition", "offset",
                        (F.col("start") + F.col("n")).alias("end"))
     pos = F.struct("topic", "partition", "offset")
