@@ -145,11 +145,13 @@ def distinct_words_per_batch_approx(deliveries: DataFrame, lg_k: int = 14) -> Da
     The sketch keeps exact hashed entries while a batch is small, so batches
     with few words come out exact; large ones have about 0.8% standard error
     at ``lg_k=14``.  Sketches merge map-side, so only one small sketch per
-    batch and task is shuffled.
+    batch and task is shuffled.  The sketch skips empty input and ``''`` is a
+    real word, so every word is prefixed with one fixed byte.
     """
     words = words_by_batch(deliveries)
+    key = F.concat(F.lit(bytearray(b"\x01")), F.encode("word", "UTF-8"))
     return (words.groupBy("batch_start")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).alias("distinct_words")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("distinct_words")))
 
 
 def frequent_words(deliveries: DataFrame, share: float = 0.01) -> DataFrame:

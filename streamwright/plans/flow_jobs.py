@@ -203,8 +203,10 @@ def active_detectors_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14
     recs = _records(spark, tables_dir)
     live = (recs.where(F.col("key").isNotNull() & F.col("value").isNotNull())
             .dropDuplicates(["topic", "partition", "offset"]))
+    # The sketch skips empty input; a fixed first byte keeps every key non-empty.
+    key = F.concat(F.lit(bytearray(b"\x01")), F.col("key"))
     return (live.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("key", lg_k)).alias("detectors")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("detectors")))
 
 
 def model_weights_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
