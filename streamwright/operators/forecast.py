@@ -56,17 +56,20 @@ def forecast_report(forecasts: DataFrame) -> DataFrame:
     return forecasts.select(SERIES, "frame_no", "predicted", "actual", "time")
 
 
-def forecast_message(flows="flows", predicted="predicted", time="time"):
+def forecast_message(flows="flows", predicted="predicted", time="time", lag: int = 12):
     """The output message: 12 flows, the prediction and the time joined by ``;``.
 
     Numbers are written as Java writes doubles (``12.0``, ``1.538352E9``),
-    with no trailing ``;``.  Frames never hold nulls (rejected before), which
-    matters because ``array_join`` would silently skip them.
+    with no trailing ``;``.  The fields are addressed one by one, so the
+    whole message is built in generated code.  Frames never hold nulls
+    (rejected before), which matters because ``concat_ws`` skips nulls.
     """
-    nums = F.concat(F.col(flows) if isinstance(flows, str) else flows,
-                    F.array(F.col(predicted) if isinstance(predicted, str) else predicted,
-                            F.col(time) if isinstance(time, str) else time))
-    return F.array_join(F.transform(nums, format_double), ";")
+    def col(c):
+        return F.col(c) if isinstance(c, str) else c
+    f = col(flows)
+    parts = [format_double(f[i]) for i in range(lag)] + [format_double(col(predicted)),
+                                                       format_double(col(time))]
+    return F.concat_ws(";", *parts)
 
 
 def forecast_messages(forecasts: DataFrame) -> DataFrame:

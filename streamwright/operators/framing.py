@@ -61,21 +61,15 @@ def parsed_records(records: DataFrame, series: Column | None = None,
 
     ``series`` defaults to the key decoded as UTF-8 (null keys form one
     series).  Non-empty fields that are not numbers are null in their slot.
-
-    Records are hash-partitioned once by (topic, partition, offset chunk):
-    the identity de-duplication and the per-chunk window that follows both
-    run on that partitioning, so they share one shuffle.  A chunk holds at
-    most ``chunk_offsets`` identities, so no partition is skewed.
+    ``chunk`` numbers runs of ``chunk_offsets`` consecutive offsets of a Kafka
+    partition; it bounds the rows of one window partition in the prefix sum.
     """
     series = decode_utf8("key") if series is None else series
     vals = parse_values(decode_utf8("value"))
     chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
-    live = (records.where(F.col("value").isNotNull())
-            .select("key", "value", "topic", "partition", "offset", chunk.alias("chunk"))
-            .repartition("topic", "partition", "chunk")
-            .groupBy("topic", "partition", "chunk", "offset")
-            .agg(F.first("key").alias("key"), F.first("value").alias("value")))
-    return (live.select(series.alias(SERIES), "topic", "partition", "chunk", "offset", vals.alias("vals"))
+    return (live_records(records)
+            .select(series.alias(SERIES), "topic", "partition", chunk.alias("chunk"), "offset",
+                    vals.alias("vals"))
             .withColumn("n", F.size("vals")))
 
 
