@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from streamwright.functions.text import decode_utf8
 from streamwright.sources.kafka import IDENTITY, decoded_records, distinct_records, latest_commits
 
-# Bound on per-partition rows collected to the driver to build scan filters.
-# A topic has at most a few thousand partitions; past this the join path runs.
+# Bound on per-partition rows collected to the driver (a topic has at most a
+# few thousand partitions).
 MAX_PARTITIONS_ON_DRIVER = 20_000
+# Up to this many committed partitions the positions become one pushed-down
+# scan predicate; past it they are joined as a small broadcast table.
+MAX_PREDICATE_PARTITIONS = 256
 
 
 def flow_record_copies(records: DataFrame) -> DataFrame:
@@ -89,15 +92,26 @@ def records_from_positions(records: DataFrame, consumer_offsets: DataFrame,
                            group_id: str) -> DataFrame:
     """Records at or above the group's committed position on their partition.
 
-    The positions (one per partition) are read to the driver and turned into
-    one pushed-down scan predicate, so Parquet row groups wholly below a
-    partition's start are never read.  A partition the group never committed
-    on is read from its start, which is no filter at all.
+    The positions (one per partition, a bounded number) are read to the
+    driver.  For up to ``MAX_PREDICATE_PARTITIONS`` they become one
+    pushed-down scan predicate, so Parquet row groups wholly below a
+    partition's start are never read; beyond that they are broadcast and
+    joined.  A partition the group never committed on is read from its
+    start, which is no filter at all.
     """
     commits = latest_commits(consumer_offsets, group_id)
     rows = commits.limit(MAX_PARTITIONS_ON_DRIVER + 1).collect()
     if len(rows) > MAX_PARTITIONS_ON_DRIVER:
-        raise ValueError("too many partitions to build a scan predicate")
+        raise ValueError("too many partitions to read positions on the driver")
+    if len(rows) > MAX_PREDICATE_PARTITIONS:
+        positions = records.sparkSession.createDataFrame(
+            [(r["topic"], r["partition"], int(r["committed_offset"])) for r in rows],
+            "p_topic string, p_partition int, p_start long")
+        joined = records.join(F.broadcast(positions),
+                              (F.col("topic") == F.col("p_topic")) & (F.col("partition") == F.col("p_partition")),
+                              "left")
+        return (joined.where(F.col("p_start").isNull() | (F.col("offset") >= F.col("p_start")))
+                .drop("p_topic", "p_partition", "p_start"))
     keep = F.lit(True)
     if rows:
         below = F.lit(False)

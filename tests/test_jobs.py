@@ -62,3 +62,15 @@ def test_active_detectors_exact_when_small(spark, odd_tables):
     assert set(got) == set(exact)
     for h, ks in exact.items():
         assert got[h] == len(ks) if len(ks) <= 100 else abs(got[h] - len(ks)) <= 0.15 * len(ks)
+
+
+def test_position_filter_paths_agree(spark, odd_tables, monkeypatch):
+    from streamwright.operators import records
+    from streamwright.sources.tables import read_table
+    r, o = read_table(spark, odd_tables, "flow_records"), read_table(spark, odd_tables, "consumer_offsets")
+    by_predicate = sorted(records.records_from_positions(r, o, "flow-forecast-backfill")
+                          .select("partition", "offset").collect())
+    monkeypatch.setattr(records, "MAX_PREDICATE_PARTITIONS", 0)
+    by_join = sorted(records.records_from_positions(r, o, "flow-forecast-backfill")
+                     .select("partition", "offset").collect())
+    assert by_predicate == by_join and len(by_join) > 0
