@@ -37,7 +37,7 @@ class Correction:
     drop: float = 20.0
 
 
-REFERENCE_CORRECTION = Correction()
+DEFAULT_CORRECTION = Correction()
 
 
 def _lit_or_col(v) -> Column:
@@ -68,7 +68,7 @@ def correction_branch(y, low=82.0, high=100.0, high_gain=2.25, cap=400.0) -> Col
             .otherwise(F.lit("none")))
 
 
-def apply_correction(y, c: Correction = REFERENCE_CORRECTION) -> Column:
+def apply_correction(y, c: Correction = DEFAULT_CORRECTION) -> Column:
     return corrected(y, c.low, c.high, c.low_gain, c.high_gain, c.cap, c.drop)
 
 

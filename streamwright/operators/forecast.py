@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamwright.functions.columns import is_finite
-from streamwright.functions.correction import (REFERENCE_CORRECTION, Correction, apply_correction,
+from streamwright.functions.correction import (DEFAULT_CORRECTION, Correction, apply_correction,
                                                correction_branch, scale_flows)
 from streamwright.functions.numbers import format_double, parse_number
 
@@ -24,7 +24,7 @@ def last_flow(lag: int = 12):
     return F.try_element_at(F.col("flows"), F.lit(lag))
 
 
-def last_value_forecasts(frames: DataFrame, correction: Correction | None = REFERENCE_CORRECTION,
+def last_value_forecasts(frames: DataFrame, correction: Correction | None = DEFAULT_CORRECTION,
                          lag: int = 12) -> DataFrame:
     """Add ``raw`` (12th flow), ``predicted`` (corrected raw) and ``actual``.
 
@@ -37,7 +37,7 @@ def last_value_forecasts(frames: DataFrame, correction: Correction | None = REFE
     return frames.withColumn("raw", y).withColumn("predicted", predicted).withColumn("actual", y)
 
 
-def correct_forecast(frames: DataFrame, c: Correction = REFERENCE_CORRECTION) -> DataFrame:
+def correct_forecast(frames: DataFrame, c: Correction = DEFAULT_CORRECTION) -> DataFrame:
     """The correction applied to each frame's last-value forecast, with its branch."""
     y = last_flow()
     return frames.select(SERIES, "frame_no", y.alias("y"),
@@ -45,7 +45,7 @@ def correct_forecast(frames: DataFrame, c: Correction = REFERENCE_CORRECTION) ->
                          correction_branch(y, c.low, c.high, c.high_gain, c.cap).alias("branch"))
 
 
-def correction_branch_counts(frames: DataFrame, c: Correction = REFERENCE_CORRECTION) -> DataFrame:
+def correction_branch_counts(frames: DataFrame, c: Correction = DEFAULT_CORRECTION) -> DataFrame:
     """Frames per series and correction branch."""
     return (correct_forecast(frames, c).groupBy(SERIES, "branch")
             .agg(F.count(F.lit(1)).alias("frames")))

@@ -271,3 +271,28 @@ def late_frames(frames: DataFrame, chunk_frames: int = 4096) -> DataFrame:
             .where(~F.isnan("time") & (F.col("time") < F.col("max_earlier_time")))
             .select(SERIES, "frame_no", "time", "max_earlier_time",
                     (F.col("max_earlier_time") - F.col("time")).alias("lateness_seconds")))
+
+
+def detector_summary(records: DataFrame, lag: int = LAG, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+    """Per detector: records, values, accepted and rejected frames, pending values, time span.
+
+    One pass of the framing plus one small aggregation per series; the
+    record counts come from the same de-duplicated records.
+    """
+    width = lag + 2
+    recs = with_start_ordinals(parsed_records(records, chunk_offsets=chunk_offsets))
+    per_records = recs.groupBy(SERIES).agg(F.count(F.lit(1)).alias("records"),
+                                           F.sum("n").cast("long").alias("values"))
+    groups = frame_groups(recs, width)
+    complete = F.col("size") == width
+    ok = complete & (F.col("bad_fields") == 0)
+    time = F.try_element_at(F.col("vals"), F.lit(width))
+    per_frames = groups.groupBy(SERIES).agg(
+        F.count(F.when(ok, True)).alias("frames"),
+        F.count(F.when(complete & (F.col("bad_fields") > 0), True)).alias("rejected_frames"),
+        F.coalesce(F.max(F.when(~complete, F.col("size"))), F.lit(0)).alias("pending"),
+        F.min(F.when(ok & ~F.isnan(time), time)).alias("first_time"),
+        F.max(F.when(ok & ~F.isnan(time), time)).alias("last_time"))
+    return _null_safe_join(per_records, per_frames, [SERIES]).select(
+        SERIES, "records", "values", "frames", "rejected_frames", F.col("pending").cast("int"),
+        "first_time", "last_time")

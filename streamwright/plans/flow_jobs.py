@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwright.functions.correction import DEFAULT_SCALE, REFERENCE_CORRECTION
+from streamwright.functions.correction import DEFAULT_SCALE, DEFAULT_CORRECTION
 from streamwright.operators import fields, forecast, framing, records
 from streamwright.operators.fitting import finite_frames, fit_readout, model_rows, reservoir
 from streamwright.operators.models import load_models, model_weights_check
@@ -240,7 +240,7 @@ def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Merge last-value forecasts into a table keyed by (series, time)."""
     from streamwright.plans.merge import merge_forecasts
-    fc = forecast.last_value_forecasts(_frames(spark, tables_dir), REFERENCE_CORRECTION)
+    fc = forecast.last_value_forecasts(_frames(spark, tables_dir), DEFAULT_CORRECTION)
     rows = fc.select("series", "time", "predicted", "actual", "partition", "offset", "frame_no")
     target = target_dir or new_work_dir(spark, "forecast-upsert")
     return merge_forecasts(spark, target, rows)
@@ -294,3 +294,8 @@ def fit_flow_forecaster(spark: SparkSession, tables_dir: str, out_dir: str | Non
                         spark.read.parquet(f"{out}/model_weights"), [model_id])
     test = frames.where(F.col("time") >= test_from)
     return score_frames(test, specs).select("series", "frame_no", F.col("corrected").alias("predicted"))
+
+
+def detector_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-detector health: records, values, frames, rejects, pending values, time span."""
+    return framing.detector_summary(_records(spark, tables_dir))

@@ -308,3 +308,19 @@ FROM groups WHERE size = 14 AND bad_fields = 0
 # The stream job's frames carry no record identity.
 STREAM_FRAMES_SQL = FRAMES_PER_DETECTOR_SQL.replace(
     'SELECT series, frame_no, "partition", "offset", vals[1:12]', 'SELECT series, frame_no, vals[1:12]')
+
+# Per-detector health report.
+DETECTOR_SUMMARY_SQL = "WITH" + _GROUPS + """,
+per_records AS (SELECT series, count(*) AS records, sum(n)::BIGINT AS "values" FROM kept_n GROUP BY series),
+per_frames AS (
+  SELECT series,
+         count(*) FILTER (WHERE size = 14 AND bad_fields = 0) AS frames,
+         count(*) FILTER (WHERE size = 14 AND bad_fields > 0) AS rejected_frames,
+         coalesce(max(CASE WHEN size < 14 THEN size END), 0)::INT AS pending,
+         min(CASE WHEN size = 14 AND bad_fields = 0 AND NOT isnan(vals[14]) THEN vals[14] END) AS first_time,
+         max(CASE WHEN size = 14 AND bad_fields = 0 AND NOT isnan(vals[14]) THEN vals[14] END) AS last_time
+  FROM groups GROUP BY series
+)
+SELECT r.series, r.records, r."values", f.frames, f.rejected_frames, f.pending, f.first_time, f.last_time
+FROM per_records r JOIN per_frames f ON r.series IS NOT DISTINCT FROM f.series
+"""

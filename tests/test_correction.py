@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from streamwright.functions.correction import REFERENCE_CORRECTION, apply_correction, correction_branch
+from streamwright.functions.correction import DEFAULT_CORRECTION, apply_correction, correction_branch
 
 CASES = [(0, -102.5, "low"), (50, 10, "low"), (81, 79.75, "low"), (82, 82, "none"), (100, 100, "none"),
          (101, 103.25, "high"), (150, 262.5, "high"), (192, 399, "high"), (193, 382.25, "high_drop"),
@@ -13,7 +13,7 @@ CASES = [(0, -102.5, "low"), (50, 10, "low"), (81, 79.75, "low"), (82, 82, "none
 
 def test_correction_table(spark):
     df = spark.createDataFrame([(float(y),) for y, _, _ in CASES] + [(float("nan"),)], "y double")
-    c = REFERENCE_CORRECTION
+    c = DEFAULT_CORRECTION
     rows = df.select(apply_correction("y", c).alias("v"),
                      correction_branch("y", c.low, c.high, c.high_gain, c.cap).alias("b")).collect()
     for (y, expected, branch), r in zip(CASES, rows):
