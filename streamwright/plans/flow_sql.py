@@ -324,3 +324,14 @@ per_frames AS (
 SELECT r.series, r.records, r."values", f.frames, f.rejected_frames, f.pending, f.first_time, f.last_time
 FROM per_records r JOIN per_frames f ON r.series IS NOT DISTINCT FROM f.series
 """
+
+# Last-value report over the records at or after the backfill group's positions.
+BACKFILL_REPORT_SQL = LAST_VALUE_REPORT_SQL.replace(
+    'FROM (SELECT DISTINCT ON (topic, "partition", "offset") * FROM flow_records)',
+    """FROM (SELECT DISTINCT ON (topic, "partition", "offset") r.* FROM flow_records r
+          LEFT JOIN (SELECT topic, "partition", committed_offset FROM (
+                       SELECT *, row_number() OVER (PARTITION BY topic, "partition"
+                                                    ORDER BY committed_at DESC, committed_offset DESC) AS rn
+                       FROM consumer_offsets WHERE group_id = 'flow-forecast-backfill') WHERE rn = 1) c
+            ON c.topic = r.topic AND c."partition" = r."partition"
+          WHERE c.committed_offset IS NULL OR r."offset" >= c.committed_offset)""")
