@@ -205,7 +205,9 @@ def active_detectors_approx(spark: SparkSession, tables_dir: str, lg_k: int = 14
             .dropDuplicates(["topic", "partition", "offset"]))
     # The sketch skips empty input; a fixed first byte keeps every key non-empty.
     key = F.concat(F.lit(bytearray(b"\x01")), F.col("key"))
-    return (live.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"))
+    # Whole UTC hours from epoch seconds, whatever the session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / F.lit(3600)) * F.lit(3600))
+    return (live.groupBy(hour.alias("hour_start"))
             .agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).alias("detectors")))
 
 
