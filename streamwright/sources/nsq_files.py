@@ -26,6 +26,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class LogReplayClient:
+    @staticmethod
+    def discover(log: str, topic: str) -> list[str]:
+        """The brokers that delivered the topic, as a lookup service lists them."""
+        table = pq.read_table(log, columns=["nsqd_address", "topic"], filters=[("topic", "=", topic)])
+        return sorted(set(table.column("nsqd_address").to_pylist()))
+
     def __init__(self, address: str, topic: str, channel: str, slot: int, options: dict):
         self.address, self.slot = address, int(slot)
         self.slots = int(options.get("slots_per_broker", "1"))

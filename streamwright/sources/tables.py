@@ -68,9 +68,11 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read every Parquet file landing in ``folder`` as a file stream."""
+                       max_files_per_trigger: int | None = None, glob: str | None = None) -> DataFrame:
+    """Read the Parquet files landing in ``folder`` (those matching ``glob``) as a file stream."""
     reader = spark.readStream.schema(schema)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
