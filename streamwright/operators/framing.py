@@ -56,18 +56,22 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataF
 
 
 def parsed_records(records: DataFrame, series: Column | None = None,
-                   chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+                   chunk_offsets: int = CHUNK_OFFSETS, distinct_identities: bool = False) -> DataFrame:
     """Distinct live records with ``series``, ``chunk`` and their parsed ``vals``.
 
     ``series`` defaults to the key decoded as UTF-8 (null keys form one
     series).  Non-empty fields that are not numbers are null in their slot.
     ``chunk`` numbers runs of ``chunk_offsets`` consecutive offsets of a Kafka
     partition; it bounds the rows of one window partition in the prefix sum.
+    ``distinct_identities=True`` skips the de-duplication shuffle for input
+    that holds each record once (a read of the topic itself, not a dump).
     """
     series = decode_utf8("key") if series is None else series
     vals = parse_values(decode_utf8("value"))
     chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
-    return (live_records(records)
+    live = (records.where(F.col("value").isNotNull()) if distinct_identities
+            else live_records(records))
+    return (live
             .select(series.alias(SERIES), "topic", "partition", chunk.alias("chunk"), "offset",
                     vals.alias("vals"))
             .withColumn("n", F.size("vals")))
@@ -144,9 +148,9 @@ def frame_columns(groups: DataFrame, lag: int = LAG) -> DataFrame:
 
 
 def framed(records: DataFrame, series: Column | None = None, lag: int = LAG,
-           chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
+           chunk_offsets: int = CHUNK_OFFSETS, distinct_identities: bool = False) -> DataFrame:
     """Every group of a table of flow records (complete and pending)."""
-    recs = with_start_ordinals(parsed_records(records, series, chunk_offsets))
+    recs = with_start_ordinals(parsed_records(records, series, chunk_offsets, distinct_identities))
     return frame_groups(recs, lag + 2)
 
 

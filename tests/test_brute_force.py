@@ -91,3 +91,10 @@ def test_latency_quantiles_within_rank_bounds(spark, odd_tables):
             lo = max(0, math.floor(q * n - 0.01 * n) - 1)
             hi = min(n - 1, math.ceil(q * n + 0.01 * n))
             assert vals[lo] - 1e-6 <= v <= vals[hi] + 1e-6
+
+
+def test_distinct_input_needs_no_deduplication(spark, small_tables):
+    recs = read_table(spark, small_tables, "flow_records").dropDuplicates(["topic", "partition", "offset"])
+    a = sorted(map(repr, framing.frames_by_key(recs).collect()))
+    b = sorted(map(repr, framing.frames_by_key(recs, distinct_identities=True).collect()))
+    assert a == b
