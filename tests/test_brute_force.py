@@ -98,3 +98,36 @@ def test_distinct_input_needs_no_deduplication(spark, small_tables):
     a = sorted(map(repr, framing.frames_by_key(recs).collect()))
     b = sorted(map(repr, framing.frames_by_key(recs, distinct_identities=True).collect()))
     assert a == b
+
+
+def test_window_counts_sum_from_seconds(spark, odd_tables):
+    d = read_table(spark, odd_tables, "nsq_messages")
+    five = {(r.window_start, r.word): r["count"] for r in words.word_count_by_window(d, 5).collect()}
+    summed = collections.Counter()
+    for r in words.word_count_by_window(d, 1).collect():
+        ts = r.window_start
+        start = ts.replace(second=ts.second - ts.second % 5)
+        summed[(start, r.word)] += r["count"]
+    assert five == dict(summed)
+
+
+def test_stateless_framing_equals_keyed_for_whole_frame_series(spark, small_tables):
+    recs = read_table(spark, small_tables, "flow_records")
+    by_msg = framing.frames_by_message(recs).collect()
+    parsed = framing.parsed_records(recs).collect()
+    whole = {}
+    for r in parsed:
+        whole[r.series] = whole.get(r.series, True) and r.n % 14 == 0
+    keyed = {}
+    for r in framing.frames_by_key(recs).collect():
+        if whole.get(r.series):
+            keyed.setdefault(r.series, []).append((r.partition, r.offset, r.frame_no, r.flows))
+    stateless = {}
+    for r in by_msg:
+        if whole.get(r.series):
+            stateless.setdefault(r.series, []).append((r.partition, r.offset, r.frame_in_record, r.flows))
+    assert keyed, "some series hold whole frames only"
+    for series, frames in keyed.items():
+        a = [(p, o, f) for p, o, _, f in sorted(frames)]
+        b = [(p, o, f) for p, o, _, f in sorted(stateless[series])]
+        assert repr(a) == repr(b)
