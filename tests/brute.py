@@ -54,3 +54,13 @@ def java_words(text):
     while parts and parts[-1] == "":
         parts.pop()
     return parts
+
+
+def single_queue(path, width=14):
+    """All live records' values as one queue in (topic, partition, offset) order."""
+    vals = []
+    for r in records(path):
+        vals.extend((parse(f), r["partition"], r["offset"])
+                    for f in r["value"].decode("utf-8", "replace").split(";") if f != "")
+    return {f: ([x[0] for x in vals[f * width:(f + 1) * width]], vals[(f + 1) * width - 1][1],
+                vals[(f + 1) * width - 1][2]) for f in range(len(vals) // width)}
