@@ -17,11 +17,6 @@ from streamwright.functions.text import (count_line, decode_utf8, is_valid_utf8,
                                          split_words, window_start, word_count)
 
 
-def with_text(deliveries: DataFrame) -> DataFrame:
-    """Add ``text``: the body decoded as UTF-8 with U+FFFD for invalid bytes."""
-    return deliveries.withColumn("text", decode_utf8("body"))
-
-
 def decode_message_text(deliveries: DataFrame) -> DataFrame:
     """One row per delivery (repeats kept) with its decoded text."""
     return deliveries.select("msg_id", "attempts", "received_at",
