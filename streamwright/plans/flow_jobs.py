@@ -32,6 +32,15 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return framing.frames_by_key(_records(spark, tables_dir))
 
 
+def _written_frames(spark: SparkSession, tables_dir: str, purpose: str) -> DataFrame:
+    """The frames written once to a fresh work folder, for jobs that branch on them.
+
+    A job that uses the frames in more than one branch would otherwise run
+    the framing (scan, de-duplication and shuffles) once per branch.
+    """
+    return materialize(_frames(spark, tables_dir), new_work_dir(spark, purpose))
+
+
 def _models(spark: SparkSession, tables_dir: str):
     return read_table(spark, tables_dir, FLOW_MODELS), read_table(spark, tables_dir, MODEL_WEIGHTS)
 
@@ -154,7 +163,7 @@ def misaligned_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return framing.late_frames(_frames(spark, tables_dir))
+    return framing.late_frames(_written_frames(spark, tables_dir, "late-frames"))
 
 
 # Forecasts ------------------------------------------------------------------
@@ -230,7 +239,7 @@ def lstm_last_flow_only(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE and RMSE per series and model (stored models and the last value)."""
-    frames = _frames(spark, tables_dir)
+    frames = _written_frames(spark, tables_dir, "forecast-accuracy")
     specs = load_models(*_models(spark, tables_dir))
     stored = (score_frames(frames, specs, keep=["supplied_flow"])
               .select("series", "model_id", F.col("corrected").alias("predicted"), "supplied_flow"))
