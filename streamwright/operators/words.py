@@ -153,10 +153,11 @@ def frequent_words(deliveries: DataFrame, share: float = 0.01) -> DataFrame:
     """Words making up at least ``share`` of all words, with their counts.
 
     Counts come from the same partially aggregated word count as the job, so
-    they are exact.  The total is a scalar subquery Spark evaluates once.
+    they are exact.  The grand total is a separate scalar subquery that sums
+    each delivery's word count map-side, without exploding or shuffling words.
     """
+    n = deliveries.agg(F.sum(word_count(decode_utf8("body")))).scalar()
     totals = word_totals(deliveries)
-    n = totals.agg(F.sum("count")).scalar()
     return totals.where(F.col("count") >= n * F.lit(share)).select("word", "count")
 
 
