@@ -61,13 +61,17 @@ def kafka_flow_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flow_record_dedup(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repeated record identities with their copy counts.
 
-    Also writes the de-duplicated records (one row per identity) for the
-    later steps, under ``out_dir``.
+    One aggregation per identity yields both: the de-duplicated records
+    (one row per identity, with its number of copies) are written under
+    ``out_dir`` for the later steps, and the report is read from them.
     """
     recs = _records(spark, tables_dir)
     out = out_dir or new_work_dir(spark, "flow-records-distinct")
-    recs.dropDuplicates(["topic", "partition", "offset"]).write.mode("overwrite").parquet(out)
-    return records.flow_record_copies(recs)
+    rest = [c for c in recs.columns if c not in ("topic", "partition", "offset")]
+    distinct = (recs.groupBy("topic", "partition", "offset")
+                .agg(F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in rest]))
+    written = materialize(distinct, out)
+    return written.where(F.col("copies") > 1).select("topic", "partition", "offset", "copies")
 
 
 def retried_records(spark: SparkSession, tables_dir: str) -> DataFrame:
