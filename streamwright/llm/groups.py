@@ -19,7 +19,7 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def cells(rows: DataFrame, key: str, member: str, block_rows: int) -> DataFrame:
+def cells(rows: DataFrame, key: str, member: str, block_rows: int, alone: bool = False) -> DataFrame:
     """Deal groups into cells in which every two members of a group meet.
 
     A group of at most ``block_rows`` rows is one cell.  A larger one is cut
@@ -27,10 +27,10 @@ def cells(rows: DataFrame, key: str, member: str, block_rows: int) -> DataFrame:
     block with itself) is a cell, so a cell holds about two blocks at most
     and no pair is lost.  Adds ``cell`` (long) and ``side`` (0 or 1: the block
     within the cell; rows of one side also meet in the cell of their own
-    block, where all sides are 0).  Groups of one row are left out; so are
-    rows whose key is null.
+    block, where all sides are 0).  Groups of one row are left out unless
+    ``alone`` is set; rows whose key is null always are.
     """
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.lit(alone) | (F.col("_n") > 1))
     blocks = F.ceil(F.col("_n") / block_rows).cast("int")
     dealt = (rows.join(sizes, key)
              .withColumn("_blocks", blocks)

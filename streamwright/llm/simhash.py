@@ -223,3 +223,21 @@ def _links_of(cell: np.ndarray, side: np.ndarray, mark: np.ndarray, doc: np.ndar
             right.append(doc[found[:, 1]])
     ends = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (left, right)]
     return pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in ends], ["a", "b"])
+
+
+def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words_per_shingle: int = 3,
+                  radius: int = 3) -> DataFrame:
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that share an id are one document, of which one row stays.  Rows with
+    a null id all stay.
+    """
+    groups = store(near_duplicates(docs, id_col, text_col, words_per_shingle, radius).where("doc_id is not null"),
+                   f"{new_work_dir(docs.sparkSession, 'simhash')}/groups")
+    dropped = groups.where("doc_id != component_id").select(F.col("doc_id").alias(id_col)).distinct()
+    repeated = groups.where("doc_id = component_id").groupBy(F.col("doc_id").alias(id_col)).count().where("count > 1").select(id_col)
+    kept = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    if repeated.isEmpty():
+        return kept
+    return kept.join(repeated, id_col, "left_anti").select(docs.columns).union(
+        kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col]))
