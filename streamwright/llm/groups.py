@@ -14,9 +14,16 @@ from streamwright.session import new_work_dir
 
 
 def store(rows: DataFrame, folder: str) -> DataFrame:
-    """Write ``rows`` to ``folder`` and read them back, which cuts their lineage."""
+    """Write ``rows`` to ``folder`` and read them back, which cuts their lineage.
+
+    The shuffles behind ``rows`` are then done with, but their files stay on
+    the executors' disks until the driver's JVM collects its garbage.  It is
+    asked to here, so that a job of many steps needs the disk of one step.
+    """
+    spark = rows.sparkSession
     rows.write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def cells(rows: DataFrame, key: str, member: str, block_rows: int, alone: bool = False) -> DataFrame:

@@ -34,9 +34,10 @@ TAIL_CLASSES = 32
 LISTED_WORDS = 200_000  # most frequent words, whose counts each task holds; other counts are joined
 LONGEST_LISTED = 256
 ROUNDS = 3
-WINDOW = 24  # steps of truncated backpropagation
-LANES = 256  # documents read side by side
+WINDOW = 16  # steps of truncated backpropagation
+LANES = 512  # documents read side by side
 RATE = 0.01
+UPDATE_TOKENS = 1024
 CHUNK = 16_384
 
 
@@ -80,7 +81,9 @@ class Model:
 
     def step(self, before: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         seen, own = self.part["read"][before], state @ self.part["turn"]
-        gates = 1 / (1 + np.exp(-np.clip(seen[:, :2 * STATE] + own[:, :2 * STATE], -30, 30)))
+        gates = np.tanh((seen[:, :2 * STATE] + own[:, :2 * STATE]) * np.float32(0.5))
+        gates *= np.float32(0.5)
+        gates += np.float32(0.5)
         keep, use = gates[:, :STATE], gates[:, STATE:]
         fresh = np.tanh(seen[:, 2 * STATE:] + use * own[:, 2 * STATE:])
         return fresh + keep * (state - fresh), keep, use, fresh, own[:, 2 * STATE:]
@@ -90,7 +93,7 @@ class Model:
         part, rows = self.part, np.arange(len(targets))
         head = targets < self.words
         kind = np.where(head, targets // CLASS_WORDS, targets - self.words + self.heads)
-        score, share = _log_softmax(states @ part["to_class"] + part["class_bias"], kind)
+        score, share = _log_softmax(states @ part["to_class"] + part["class_bias"], kind, change is not None)
         back = None
         if change is not None:
             share[rows, kind] -= 1
@@ -103,7 +106,7 @@ class Model:
         for c in np.flatnonzero(np.diff(cuts)):
             at = order[cuts[c]:cuts[c + 1]]
             word = targets[at] % CLASS_WORDS
-            inner, share = _log_softmax(states[at] @ part["to_word"][c] + part["word_bias"][c], word)
+            inner, share = _log_softmax(states[at] @ part["to_word"][c] + part["word_bias"][c], word, change is not None)
             score[at] += inner
             if change is not None:
                 share[np.arange(len(at)), word] -= 1
@@ -141,21 +144,30 @@ class Model:
         return total
 
     def train(self, texts: list[np.ndarray], memory: list) -> None:
-        """One pass of truncated backpropagation with Adam, whose moments ``memory`` keeps."""
+        """One pass of truncated backpropagation with Adam, whose moments ``memory`` keeps.
+
+        Windows in which few texts still run are gathered into one update.
+        """
+        flat, seen = np.zeros_like(self.flat), 0
+        change = {k: flat[a:b].reshape(s) for (k, s), a, b in zip(self.shapes.items(), self.sizes, self.sizes[1:])}
         for _, ids, starts in lanes(texts):
             for steps, states, places in self.windows(ids, starts):
-                flat = np.zeros_like(self.flat)
-                change = {k: flat[a:b].reshape(s) for (k, s), a, b in zip(self.shapes.items(), self.sizes, self.sizes[1:])}
                 targets = ids[np.concatenate(places)]
                 _, back = self.output(np.concatenate(states), targets, change)
                 self._back(steps, np.split(back, np.cumsum([len(s) for s in states])[:-1]), change)
-                flat /= len(targets)
-                memory[0] += 1
-                memory[1] += 0.1 * (flat - memory[1])
-                memory[2] += 0.01 * (flat * flat - memory[2])
-                n = memory[0]
-                pace = RATE * min(1.0, len(targets) / 1024) / (1 - 0.9 ** n)
-                self.flat -= pace * memory[1] / (np.sqrt(memory[2] / (1 - 0.99 ** n)) + 1e-6)
+                seen += len(targets)
+                if seen >= UPDATE_TOKENS:
+                    self._update(flat, seen, memory)
+                    seen = 0
+        if seen:
+            self._update(flat, seen, memory)
+
+    def _update(self, flat: np.ndarray, seen: int, memory: list) -> None:
+        flat /= seen
+        memory[0] += 1
+        pace = RATE * min(1.0, seen / UPDATE_TOKENS) / (1 - 0.9 ** memory[0])
+        _adam(self.flat, flat, memory[1], memory[2], pace, 1 / (1 - 0.99 ** memory[0]))
+        flat[:] = 0
 
     def _back(self, steps: list[tuple], backs: list[np.ndarray], change: dict) -> None:
         turn, later = self.part["turn"], np.zeros((0, STATE), np.float32)
@@ -177,12 +189,31 @@ class Model:
         change["read"][before[order][first]] += np.add.reduceat(grad[order], first, axis=0)
 
 
-def _log_softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log-probabilities of ``chosen``, and all probabilities."""
+def _adam(weights: np.ndarray, change: np.ndarray, mean: np.ndarray, square: np.ndarray, pace: float, scale: float) -> None:
+    """One update in place; only weights that have ever had a gradient move."""
+    mean *= 0.9
+    square *= 0.99
+    change *= 0.1
+    mean += change
+    change *= change  # a hundredth of the squared gradient
+    square += change
+    np.multiply(square, scale, out=change)
+    np.sqrt(change, out=change)
+    change += 1e-6
+    np.divide(mean, change, out=change)
+    change *= pace
+    weights -= change
+
+
+def _log_softmax(logits: np.ndarray, chosen: np.ndarray, shares: bool) -> tuple[np.ndarray, np.ndarray | None]:
+    """Log-probabilities of ``chosen``, and if asked for, all probabilities."""
     logits -= logits.max(axis=1, keepdims=True)
-    share = np.exp(logits)
+    picked = logits[np.arange(len(chosen)), chosen]
+    share = np.exp(logits, out=logits)
     total = share.sum(axis=1, keepdims=True)
-    picked = logits[np.arange(len(chosen)), chosen] - np.log(total[:, 0])
+    picked = picked - np.log(total[:, 0])
+    if not shares:
+        return picked, None
     share /= total
     return picked, share
 

@@ -15,6 +15,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,54 +89,61 @@ def remove_repeated(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
         raise ValueError(f"window must be {ANCHOR_WORDS} to {62 + ANCHOR_WORDS} words")
     folder = new_work_dir(docs.sparkSession, "substrings")
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"), F.xxhash64(text, F.col(id_col).isNull()).alias("hash"),
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"), F.hash(text, F.col(id_col).isNull()).alias("mark"),
                         F.col(id_col).cast("long").alias("doc_id"), text.alias("text"))
 
     def find(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [anchors(t.as_py().split(), window) for t in part.column(2)]
-            row = np.repeat(np.arange(part.num_rows), [len(f[0]) for f in found])
-            columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 3
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
-                                              *map(pa.array, columns)], ["id", "hash", "start", "windows", "anchor"])
-
-    runs_of = store(texts.select("id", "hash", "text").mapInArrow(find, "id long, hash long, start long, windows long, anchor long"),
-                    f"{folder}/anchors")
+            found = [_hashed_anchors(t.as_py().split(), window) for t in part.column(2)]
+            row = pa.array(np.repeat(np.arange(part.num_rows), [len(f[0]) for f in found]))
+            columns = [np.concatenate(x) for x in zip(*found)] if found else [np.zeros(0, np.int64)] * 4
+            yield pa.RecordBatch.from_arrays([part.column(0).take(row), part.column(1).take(row), *map(pa.array, columns)],
+                                             ["id", "mark", "start", "windows", "anchor", "passage"])
+
+    # A passage is known by its anchor and its own hash: 128 bits.
+    runs_of = store(texts.select("id", "mark", "text").mapInArrow(
+        find, "id long, mark int, start long, windows long, anchor long, passage long"), f"{folder}/anchors")
     twice = runs_of.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    wanted = runs_of.join(twice, "anchor").groupBy("id", "hash").agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("runs"))
+    shared = store(runs_of.join(twice, "anchor"), f"{folder}/shared")
+    distinct = shared.groupBy("anchor", "passage").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "mark", "start", "windows")).alias("at"))
+    dealt = cells(distinct, "anchor", "passage", BLOCK_ROWS, alone=True)
+    wanted = (dealt.groupBy("at.id", "at.mark")
+              .agg(F.collect_list(F.struct("cell", "anchor", "passage", "copies", "at.start", "at.windows")).alias("cuts")))
 
     def cut(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
             rows = []
-            for doc, mark, body, chosen in zip(*(c.to_pylist() for c in part.columns)):
+            for body, chosen in zip(*(c.to_pylist() for c in part.columns)):
                 words = body.split()
-                rows += [(doc, mark, r["start"], r["anchor"], b" ".join(words[r["start"]:r["start"] + r["windows"] + window - 1])) for r in chosen]
+                rows += [(r["cell"], r["anchor"], r["passage"], r["copies"],
+                          b" ".join(words[r["start"]:r["start"] + r["windows"] + window - 1])) for r in chosen]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                                             ["id", "hash", "start", "anchor", "passage"])
-
-    passages = store(texts.select("id", "hash", "text").join(wanted, ["id", "hash"]).select("id", "hash", "text", "runs")
-                     .mapInArrow(cut, "id long, hash long, start long, anchor long, passage binary"), f"{folder}/passages")
-    distinct = passages.groupBy("anchor", "passage").agg(F.count(F.lit(1)).alias("copies"))
-    dealt = cells(distinct, "anchor", "passage", BLOCK_ROWS, alone=True).select("cell", "anchor", "copies", "passage")
+                                             ["cell", "anchor", "passage", "copies", "words"])
 
     def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell, anchor, copies, passage in runs(parts):
+        for cell, anchor, passage, copies, words in runs(parts):
             begin, held, size = 0, set(), 0
             cuts = np.flatnonzero(np.r_[True, np.diff(cell) != 0, True]).tolist()
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                if anchor[a] in held or size > INDEX_WORDS:  # blocks of one anchor must not meet twice
-                    yield _searched(passage[begin:a], copies[begin:a], window)
+            for a, b in [*zip(cuts[:-1], cuts[1:]), (len(cell), len(cell))]:
+                if a == len(cell) or anchor[a] in held or size > INDEX_WORDS:  # blocks of one anchor must not meet twice
+                    masks = repeated_windows([w.split() for w in words[begin:a]], copies[begin:a], window)
+                    yield pa.RecordBatch.from_arrays([pa.array(anchor[begin:a]), pa.array(passage[begin:a]), pa.array(masks, pa.int64())],
+                                                     ["anchor", "passage", "mask"])
                     begin, held, size = a, set(), 0
-                held.add(anchor[a])
-                size += sum(p.count(b" ") + 2 for p in passage[a:b])
-            yield _searched(passage[begin:], copies[begin:], window)
-
-    masks = (dealt.repartition("cell").sortWithinPartitions("cell").mapInArrow(search, "passage binary, mask long")
-             .groupBy(F.xxhash64("passage").alias("p1"), F.hash("passage").alias("p2")).agg(F.bit_or("mask").alias("mask")).where("mask != 0"))
-    covered = (passages.select("id", "hash", "start", F.xxhash64("passage").alias("p1"), F.hash("passage").alias("p2"))
-               .join(masks, ["p1", "p2"]).groupBy("id", "hash").agg(F.collect_set(F.struct("start", "mask")).alias("covered")))
-    covered = store(covered, f"{folder}/covered")
+                if a < b:
+                    held.add(anchor[a])
+                    size += sum(w.count(b" ") + 2 for w in words[a:b])
+
+    # A row that is repeated as a whole gives its passages once per copy; one is enough to search.
+    once = texts.select("id", "mark", "text").join(wanted, ["id", "mark"]).select("text", "cuts")
+    masks = (once.mapInArrow(cut, "cell long, anchor long, passage long, copies long, words binary")
+             .repartition("cell").sortWithinPartitions("cell", "passage")
+             .mapInArrow(search, "anchor long, passage long, mask long")
+             .groupBy("anchor", "passage").agg(F.bit_or("mask").alias("mask")).where("mask != 0"))
+    masks = store(masks, f"{folder}/repeated")
+    covered = store(shared.join(masks, ["anchor", "passage"]).groupBy("id", "mark")
+                    .agg(F.collect_set(F.struct("start", "mask")).alias("covered")), f"{folder}/covered")
 
     def keep(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -155,11 +163,15 @@ def remove_repeated(docs: DataFrame, window: int = 35, id_col: str = "doc_id", t
             yield pa.RecordBatch.from_arrays([part.column(0), columns[0], columns[1], columns[2].cast(pa.string())],
                                              ["doc_id", "n_words", "n_removed", "kept_text"])
 
-    return (texts.join(covered, ["id", "hash"], "left").select("doc_id", "text", "covered")
+    return (texts.join(covered, ["id", "mark"], "left").select("doc_id", "text", "covered")
             .mapInArrow(keep, "doc_id long, n_words long, n_removed long, kept_text string"))
 
 
-def _searched(passage: np.ndarray, copies: np.ndarray, window: int) -> pa.RecordBatch:
-    """The repeated windows of the passages of whole cells."""
-    masks = repeated_windows([p.split() for p in passage], copies, window) if len(passage) else []
-    return pa.RecordBatch.from_arrays([pa.array(list(passage), pa.binary()), pa.array(masks, pa.int64())], ["passage", "mask"])
+def _hashed_anchors(words: list[bytes], window: int) -> tuple[np.ndarray, ...]:
+    """The runs of :func:`anchors`, each with the hash of all words that its windows cover."""
+    first, count, value = anchors(words, window)
+    line = b" ".join(words)
+    starts = np.r_[0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)]
+    spans = zip(starts[first].tolist(), (starts[first + count + window - 1] - 1).tolist())
+    digest = xxhash.xxh3_64_intdigest
+    return first, count, value, np.array([digest(line[a:b]) for a, b in spans], np.uint64).view(np.int64)
