@@ -18,7 +18,7 @@ from streamwright.functions.columns import as_col
 # Characters Java's String.trim removes: everything from U+0000 to U+0020.
 _TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # The accepted number forms after trimming.
-NUMBER_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+NUMBER_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 
 def split_fields(value) -> Column:
@@ -28,7 +28,7 @@ def split_fields(value) -> Column:
     dropped, a value of only ``;`` gives no field and ``''`` gives ``['']``.
     """
     v = as_col(value)
-    stripped = F.regexp_replace(v, ";+$", "")
+    stripped = F.regexp_replace(v, r";+\z", "")
     return (F.when(v == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ";")))
@@ -86,7 +86,8 @@ def format_double(x) -> Column:
 
     Plain notation with at least one fraction digit when 1e-3 <= |x| < 1e7,
     otherwise mantissa, ``E`` and exponent; ``NaN``, ``Infinity`` and
-    ``-Infinity`` spelled out.  Spark's double-to-string cast is Java's
-    ``Double.toString``, so this stays a native expression.
+    ``-Infinity`` spelled out; both zeros are ``0.0``.  Spark's
+    double-to-string cast is Java's ``Double.toString``, so this stays a
+    native expression.
     """
-    return as_col(x).cast("string")
+    return F.when(as_col(x) == 0, F.lit("0.0")).otherwise(as_col(x).cast("string"))

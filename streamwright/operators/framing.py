@@ -47,12 +47,12 @@ SERIES = "series"
 _ORDER = ["topic", "partition", "chunk"]
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on ``keys`` where null keys match each other (one null series)."""
     renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
                            *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys])
-    return left.join(renamed, cond, "inner").drop(*[f"_r_{k}" for k in keys])
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
 def parsed_records(records: DataFrame, series: Column | None = None,
@@ -297,6 +297,7 @@ def detector_summary(records: DataFrame, lag: int = LAG, chunk_offsets: int = CH
         F.coalesce(F.max(F.when(~complete, F.col("size"))), F.lit(0)).alias("pending"),
         F.min(F.when(ok & ~F.isnan(time), time)).alias("first_time"),
         F.max(F.when(ok & ~F.isnan(time), time)).alias("last_time"))
-    return _null_safe_join(per_records, per_frames, [SERIES]).select(
-        SERIES, "records", "values", "frames", "rejected_frames", F.col("pending").cast("int"),
+    none = lambda name: F.coalesce(name, F.lit(0)).alias(name)  # a series whose records hold no values has no frames
+    return _null_safe_join(per_records, per_frames, [SERIES], "left").select(
+        SERIES, "records", "values", none("frames"), none("rejected_frames"), none("pending").cast("int").alias("pending"),
         "first_time", "last_time")

@@ -16,12 +16,6 @@ MAX_PARTITIONS_ON_DRIVER = 20_000
 MAX_PREDICATE_PARTITIONS = 256
 
 
-def flow_record_copies(records: DataFrame) -> DataFrame:
-    """Record identities that occur more than once, with their number of rows."""
-    return (records.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("copies"))
-            .where(F.col("copies") > 1))
-
-
 def retried_records(records: DataFrame) -> DataFrame:
     """Producer retries: a record equal in key and value to the one just before it.
 
@@ -75,19 +69,6 @@ def consumer_lag(records: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
                     (F.col("end_offset") - F.coalesce("committed_offset", "start_offset")).alias("lag")))
 
 
-def start_positions(records: DataFrame, consumer_offsets: DataFrame, group_id: str) -> DataFrame:
-    """Where a group resumes on each partition of the dump.
-
-    The group's latest commit, or the partition's smallest offset when the
-    group never committed there.
-    """
-    bounds = partition_bounds(records)
-    commits = latest_commits(consumer_offsets, group_id)
-    return (bounds.join(commits, ["topic", "partition"], "left")
-            .select("topic", "partition",
-                    F.coalesce("committed_offset", "start_offset").alias("start_offset")))
-
-
 def records_from_positions(records: DataFrame, consumer_offsets: DataFrame,
                            group_id: str) -> DataFrame:
     """Records at or above the group's committed position on their partition.

@@ -25,7 +25,9 @@ def latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[int | None, D
     """The newest snapshot number and its rows, or (None, None) for a new target."""
     try:
         snaps = spark.read.parquet(target_dir)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None, None
     newest = snaps.agg(F.max("snapshot")).first()[0]
     if newest is None:

@@ -58,11 +58,6 @@ def word_count_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words.word_count_once(_deliveries(spark, tables_dir))
 
 
-def word_totals_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Total occurrences of each word over the whole log."""
-    return words.word_totals(_deliveries(spark, tables_dir))
-
-
 def distinct_words_per_batch_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct words per one-second batch."""
     return words.distinct_words_per_batch_approx(_deliveries(spark, tables_dir))

@@ -50,6 +50,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """A pattern that only the table's path fits.
+
+    A file stream takes a single file only by pattern; the same pattern also
+    names a folder of part files.
+    """
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table of the folder ``tables_dir``."""
     return spark.read.parquet(table_path(tables_dir, name))
@@ -57,14 +66,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the table file ``<name>.parquet`` of a folder as a file stream.
-
-    The stream source watches the folder and picks only that table's file.
-    """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """Read one table of the folder, a file or a folder of part files, as a file stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(table_pattern(tables_dir, name))
 
 
 def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,

@@ -2,50 +2,36 @@
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from streamwright.functions.text import decode_utf8, split_words
 
-# The state function runs on Python workers that may not have this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FIRST_SCHEMA = "msg_id string, attempts int, received_at timestamp, body binary"
-SEEN_SCHEMA = "seen boolean"
-
-
-def _first_delivery(key, batches, state):
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    if pdf.empty:
-        return
-    first = pdf.sort_values(["received_at", "attempts"], kind="stable").iloc[:1]
-    state.update((True,))
-    yield first[["msg_id", "attempts", "received_at", "body"]]
-
-
-def first_delivery_stream(deliveries: DataFrame) -> DataFrame:
-    """Pass each message id once, at its earliest delivery, across batches.
-
-    The earliest delivery in a micro-batch is the one with the smallest
-    ``received_at`` (then ``attempts``); later deliveries and exact repeats,
-    in the same or any later batch, are dropped because the id's state says
-    it was seen.  State lives in the checkpoint, so this holds across
-    restarts.  State holds one flag per message id.
+
+
+def start_first_deliveries(deliveries: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
+                           batch_seconds: int | None = None) -> StreamingQuery:
+    """Pass each message id once, at its earliest delivery, to ``out_dir/epoch=<id>``.
+
+    Each micro-batch is reduced to one delivery per id (the smallest
+    ``received_at``, then ``attempts``), and ids that an earlier epoch wrote
+    are left out.  The written table is the memory, so this holds across
+    restarts, and a retried epoch replaces its own rows.
     """
-    return (deliveries.select("msg_id", "attempts", "received_at", "body")
-            .groupBy("msg_id")
-            .applyInPandasWithState(_first_delivery, FIRST_SCHEMA, SEEN_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    spark = deliveries.sparkSession
+    spark.sql("select 1").limit(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in (
+        field.split(" ") for field in FIRST_SCHEMA.split(", "))]).write.mode("ignore").parquet(f"{out_dir}/epoch=-1")
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        first = (batch.groupBy("msg_id").agg(F.min_by(F.struct("attempts", "received_at", "body"), F.struct("received_at", "attempts")).alias("first"))
+                 .select("msg_id", "first.*"))
+        seen = batch.sparkSession.read.parquet(out_dir).where(F.col("epoch") < int(epoch_id)).select("msg_id")
+        first.join(seen, "msg_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/epoch={int(epoch_id)}")
+
+    return _started(deliveries.select("msg_id", "attempts", "received_at", "body").writeStream.foreachBatch(write),
+                    checkpoint_dir, available_now, batch_seconds)
 
 
 def word_total_updates(deliveries: DataFrame) -> DataFrame:
@@ -60,8 +46,11 @@ def start_appending(df: DataFrame, out_dir: str, checkpoint_dir: str, output_mod
     def write(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={int(epoch_id)}")
 
-    writer = (df.writeStream.outputMode(output_mode).foreachBatch(write)
-              .option("checkpointLocation", checkpoint_dir))
+    return _started(df.writeStream.outputMode(output_mode).foreachBatch(write), checkpoint_dir, available_now, batch_seconds)
+
+
+def _started(writer, checkpoint_dir: str, available_now: bool, batch_seconds: int | None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif batch_seconds:

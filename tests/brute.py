@@ -4,7 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 
-NUM = re.compile(r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$")
+NUM = re.compile(r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\Z")
 def trim(t):
     i, j = 0, len(t)
     while i < j and ord(t[i]) <= 32: i += 1

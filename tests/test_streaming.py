@@ -142,7 +142,7 @@ def test_stream_dedup_keeps_first_delivery(spark, odd_tables, tmp_path):
 
     def start():
         stream = read_folder_stream(spark, watched, NSQ_DELIVERY_SCHEMA, 1)
-        return deliveries.start_appending(deliveries.first_delivery_stream(stream), out, ckpt)
+        return deliveries.start_first_deliveries(stream, out, ckpt)
 
     _run_in_pieces(spark, paths, watched, start)
     got = spark.read.parquet(out).select("msg_id", "attempts", "received_at", "body")
