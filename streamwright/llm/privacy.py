@@ -128,9 +128,8 @@ def revealing_terms(found: DataFrame, mentions: DataFrame, min_contexts: int, th
     beside = (distinct.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
               .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
     beside = store(beside.join(entities, "entity"), f"{folder}/beside")
-    sought = store(beside.select("term").distinct(), f"{folder}/sought")
     written = F.array_distinct(F.split(F.translate(F.lower("text"), PUNCTUATION, " " * len(PUNCTUATION)), " ", -1))
-    counts = found.select(F.explode(written).alias("term")).join(sought, "term").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    counts = found.select(F.explode(written).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
     texts = found.count()
     own = F.log(F.lit(float(texts + 1)) / F.col("n_entity"))  # information of the entity
     known = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
