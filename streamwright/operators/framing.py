@@ -277,6 +277,34 @@ def late_frames(frames: DataFrame, chunk_frames: int = 4096) -> DataFrame:
                     (F.col("max_earlier_time") - F.col("time")).alias("lateness_seconds")))
 
 
+def detector_gaps(frames: DataFrame, interval: float = 30.0, intervals: dict[str, float] | None = None,
+                  earliest: float = 1e9, chunk_seconds: int = 86_400) -> DataFrame:
+    """Times more than one reporting interval after the detector's previous time.
+
+    ``intervals`` gives the detectors that do not report every ``interval``
+    seconds.  Previous means by time, so a late frame closes its gap; equal
+    times count once.  Times that are not finite or lie before ``earliest``
+    (misaligned frames hold a flow there) and frames without a detector are
+    left out.  ``missing`` counts the reports that should lie in the gap.
+
+    The previous time is found inside chunks of ``chunk_seconds``; only the
+    last time of each chunk is compared across chunks.
+    """
+    times = (frames.where(F.col(SERIES).isNotNull() & (F.col("time") >= earliest) & (F.col("time") < float("inf")))
+             .select(SERIES, F.floor(F.col("time") / chunk_seconds).alias("chunk"), "time").distinct())
+    inside = times.withColumn("inside", F.lag("time").over(Window.partitionBy(SERIES, "chunk").orderBy("time")))
+    before = F.lag("last").over(Window.partitionBy(SERIES).orderBy("chunk"))
+    chunks = times.groupBy(SERIES, "chunk").agg(F.max("time").alias("last")).select(SERIES, "chunk", before.alias("before"))
+    usual = F.lit(float(interval))
+    for name, seconds in (intervals or {}).items():
+        usual = F.when(F.col(SERIES) == name, float(seconds)).otherwise(usual)
+    gap = F.col("time") - F.col("previous_time")
+    return (inside.join(chunks, [SERIES, "chunk"])
+            .select(SERIES, "time", F.coalesce("inside", "before").alias("previous_time"))
+            .where(gap > usual)
+            .select(SERIES, "time", "previous_time", gap.alias("gap_seconds"), (F.ceil(gap / usual) - 1).alias("missing")))
+
+
 def detector_summary(records: DataFrame, lag: int = LAG, chunk_offsets: int = CHUNK_OFFSETS) -> DataFrame:
     """Per detector: records, values, accepted and rejected frames, pending values, time span.
 

@@ -170,6 +170,13 @@ def late_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return framing.late_frames(_written_frames(spark, tables_dir, "late-frames"))
 
 
+def detector_gaps(spark: SparkSession, tables_dir: str, interval: float = 30.0,
+                  intervals: dict[str, float] | None = None) -> DataFrame:
+    """Missing reports per detector; ``intervals`` defaults to the one detector that reports every 2 seconds."""
+    return framing.detector_gaps(_written_frames(spark, tables_dir, "detector-gaps"), interval,
+                                 {"VDS-0000417-N": 2.0} if intervals is None else intervals)
+
+
 # Forecasts ------------------------------------------------------------------
 
 def scale_flows(spark: SparkSession, tables_dir: str, model_id: str = "flow-lstm-2026a") -> DataFrame:

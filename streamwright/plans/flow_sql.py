@@ -129,6 +129,21 @@ SELECT series, frame_no, time, max_earlier_time, max_earlier_time - time AS late
 FROM running WHERE NOT isnan(time) AND time < max_earlier_time
 """
 
+DETECTOR_GAPS_SQL = "WITH" + _GROUPS + """,
+times AS (
+  SELECT DISTINCT series, vals[14] AS time FROM groups
+  WHERE size = 14 AND bad_fields = 0 AND series IS NOT NULL AND isfinite(vals[14]) AND vals[14] >= 1e9
+),
+steps AS (
+  SELECT *, lag(time) OVER (PARTITION BY series ORDER BY time) AS previous_time,
+         CASE WHEN series = 'VDS-0000417-N' THEN 2.0::DOUBLE ELSE 30.0::DOUBLE END AS usual
+  FROM times
+)
+SELECT series, time, previous_time, time - previous_time AS gap_seconds,
+       ceil((time - previous_time) / usual)::BIGINT - 1 AS missing
+FROM steps WHERE time - previous_time > usual
+"""
+
 MISALIGNED_SERIES_SQL = "WITH" + _LIVE + """,
 kept AS (SELECT *, len(list_filter(string_split(v, ';'), lambda x: x <> '')) AS n FROM live),
 ends AS (

@@ -12,7 +12,7 @@ from streamwright.plans import flow_jobs
 from streamwright.sources.tables import KAFKA_RECORD_SCHEMA, NSQ_DELIVERY_SCHEMA, read_folder_stream, read_table
 from streamwright.streaming import deliveries, word_count
 from streamwright.streaming import framing as stream_framing
-from streamwright.streaming.forecast import read_report, start_forecast
+from streamwright.streaming.forecast import forecast_unkeyed, read_report, start_forecast
 
 BATCHES = 3
 
@@ -43,12 +43,6 @@ def _run_in_pieces(spark, paths, watched, start_query):
         assert q.exception() is None
 
 
-def _single_partition_series(spark, tables):
-    recs = read_table(spark, tables, "flow_records").where(F.col("value").isNotNull())
-    return {r[0] for r in recs.select(F.decode("key", "UTF-8").alias("s"), "partition").distinct()
-            .groupBy("s").count().where("count = 1").collect()}
-
-
 def test_stream_frames_survive_restarts(spark, odd_tables, tmp_path):
     paths = _land_flow_batches(spark, odd_tables, str(tmp_path / "landing"))
     watched, out, ckpt = str(tmp_path / "watched"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -58,16 +52,17 @@ def test_stream_frames_survive_restarts(spark, odd_tables, tmp_path):
 
         def write(batch, epoch_id):
             batch.persist()
-            stream_framing.accepted(batch).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
-            batch.groupBy("series").count().write.mode("overwrite").parquet(f"{out}-groups/epoch={epoch_id}")
+            stream_framing.keyed(batch).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
+            stream_framing.unkeyed(batch).write.mode("overwrite").parquet(f"{out}-unkeyed/epoch={epoch_id}")
             batch.unpersist()
         return (groups.writeStream.foreachBatch(write).option("checkpointLocation", ckpt)
                 .trigger(availableNow=True).start())
 
     _run_in_pieces(spark, paths, watched, start)
-    got = spark.read.parquet(out)
+    settled = stream_framing.recut(spark.read.parquet(f"{out}-unkeyed"))
+    groups = spark.read.parquet(out).unionByName(settled, allowMissingColumns=True)
+    got = stream_framing.accepted(groups)
     table = framing.frames_by_key(read_table(spark, odd_tables, "flow_records"))
-    single = _single_partition_series(spark, odd_tables)
 
     def nan_safe(x):
         return "nan" if math.isnan(x) else x
@@ -75,17 +70,13 @@ def test_stream_frames_survive_restarts(spark, odd_tables, tmp_path):
     def key(r):
         return (r.series, r.frame_no, tuple(nan_safe(x) for x in r.flows),
                 nan_safe(r.supplied_flow), nan_safe(r.time))
-    g = sorted((key(r) for r in got.collect() if r.series in single), key=repr)
-    t = sorted((key(r) for r in table.collect() if r.series in single), key=repr)
+    g = sorted((key(r) for r in got.collect()), key=repr)
+    t = sorted((key(r) for r in table.collect()), key=repr)
     assert g == t and len(g) > 1000
-    # A series spread over several partitions is cut in arrival order, which
-    # interleaves partitions; it still yields the same number of complete groups.
-    with_rejects = framing.frames_with_rejects(read_table(spark, odd_tables, "flow_records"))
-    g_counts = {r.series: r[1] for r in spark.read.parquet(f"{out}-groups").groupBy("series")
-                .agg(F.sum("count")).collect()}
-    t_counts = {r.series: r["count"] for r in with_rejects.groupBy("series").count().collect()}
-    assert g_counts == t_counts
-    assert got.groupBy("series", "frame_no").count().where("count > 1").count() == 0
+    assert any(r[0] is None for r in g)  # records without a key lie on several partitions
+    columns = ["series", "frame_no", "bad_fields"]
+    rejects = framing.frame_rejects(read_table(spark, odd_tables, "flow_records")).select(columns)
+    assert sorted(stream_framing.rejected(groups).select(columns).collect(), key=repr) == sorted(rejects.collect(), key=repr)
 
 
 def test_stream_forecast_report(spark, small_tables, tmp_path):
@@ -97,13 +88,13 @@ def test_stream_forecast_report(spark, small_tables, tmp_path):
         return start_forecast(groups, out, ckpt, available_now=True)
 
     _run_in_pieces(spark, paths, watched, start)
-    single = _single_partition_series(spark, small_tables)
+    forecast_unkeyed(spark, out)
     got = {(r.series, r.frame_no): (r.predicted, r.actual, r.time, r.value)
-           for r in read_report(spark, out).collect() if r.series in single}
+           for r in read_report(spark, out).collect()}
     fc = flow_jobs.forecast_report(spark, small_tables, str(tmp_path / "report"))
     msgs = {(r.series, r.frame_no): r.value for r in flow_jobs.forecast_message(spark, small_tables).collect()}
     want = {(r.series, r.frame_no): (r.predicted, r.actual, r.time, msgs[(r.series, r.frame_no)])
-            for r in fc.collect() if r.series in single}
+            for r in fc.collect()}
     assert got == want
 
 
