@@ -277,6 +277,14 @@ def late_frames(frames: DataFrame, chunk_frames: int = 4096) -> DataFrame:
                     (F.col("max_earlier_time") - F.col("time")).alias("lateness_seconds")))
 
 
+def reporting_interval(interval: float, intervals: dict[str, float] | None = None) -> Column:
+    """Seconds between a detector's reports: ``interval``, but for those named in ``intervals``."""
+    usual = F.lit(float(interval))
+    for name, seconds in (intervals or {}).items():
+        usual = F.when(F.col(SERIES) == name, float(seconds)).otherwise(usual)
+    return usual
+
+
 def detector_gaps(frames: DataFrame, interval: float = 30.0, intervals: dict[str, float] | None = None,
                   earliest: float = 1e9, chunk_seconds: int = 86_400) -> DataFrame:
     """Times more than one reporting interval after the detector's previous time.
@@ -295,9 +303,7 @@ def detector_gaps(frames: DataFrame, interval: float = 30.0, intervals: dict[str
     inside = times.withColumn("inside", F.lag("time").over(Window.partitionBy(SERIES, "chunk").orderBy("time")))
     before = F.lag("last").over(Window.partitionBy(SERIES).orderBy("chunk"))
     chunks = times.groupBy(SERIES, "chunk").agg(F.max("time").alias("last")).select(SERIES, "chunk", before.alias("before"))
-    usual = F.lit(float(interval))
-    for name, seconds in (intervals or {}).items():
-        usual = F.when(F.col(SERIES) == name, float(seconds)).otherwise(usual)
+    usual = reporting_interval(interval, intervals)
     gap = F.col("time") - F.col("previous_time")
     return (inside.join(chunks, [SERIES, "chunk"])
             .select(SERIES, "time", F.coalesce("inside", "before").alias("previous_time"))

@@ -201,3 +201,26 @@ def delivery_latency_quantiles(deliveries: DataFrame, accuracy: int = 10000) ->
             .agg(F.count(F.lit(1)).alias("first_deliveries"), q.alias("q"))
             .select("nsqd_address", "first_deliveries",
                     F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p99_ms")))
+
+
+def trending_words(deliveries: DataFrame, top: int = 10) -> DataFrame:
+    """Per minute, the words whose share of all words rose most against the minute before.
+
+    Each count also stands as the earlier count of the next minute, so one
+    aggregation pairs the two.  Within a minute, rises are compared as whole
+    numbers (both shares over their common denominator), so ties are exact.
+    """
+    counts = count_words(words_by_batch(deliveries, "minute_start", window_start("received_at", 60)), "minute_start")
+    none, count = F.lit(0).cast("long"), F.col("count")
+    both = F.array(F.struct(F.col("minute_start").alias("minute_start"), count.alias("count"), none.alias("earlier")),
+                   F.struct((F.col("minute_start") + F.expr("interval 1 minute")).alias("minute_start"), none.alias("count"), count.alias("earlier")))
+    paired = (counts.select("word", F.explode(both).alias("m")).groupBy("m.minute_start", "word")
+              .agg(F.sum("m.count").alias("count"), F.sum("m.earlier").alias("earlier")))
+    totals = paired.groupBy("minute_start").agg(F.sum("count").alias("words"), F.sum("earlier").alias("words_earlier"))
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    gain = exact("count") * F.greatest(exact("words_earlier"), F.lit(1)) - exact("earlier") * exact("words")
+    share_before = F.when(F.col("words_earlier") > 0, F.col("earlier") / F.col("words_earlier")).otherwise(0.0)
+    ranked = Window.partitionBy("minute_start").orderBy(F.desc("gain"), "word")
+    return (paired.where("count > 0").join(totals, "minute_start").withColumn("gain", gain).where("gain > 0")
+            .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= top)
+            .select("minute_start", "rank", "word", "count", (F.col("count") / F.col("words") - share_before).alias("rise")))

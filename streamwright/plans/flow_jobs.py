@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamwright.functions.correction import DEFAULT_SCALE, DEFAULT_CORRECTION
-from streamwright.operators import fields, forecast, framing, records
+from streamwright.operators import fields, forecast, framing, records, resync
 from streamwright.operators.fitting import finite_frames, fit_readout, model_rows, reservoir
 from streamwright.operators.models import load_models, model_weights_check
-from streamwright.operators.scoring import score_frames
+from streamwright.operators.scoring import forecast_ahead, score_frames
 from streamwright.session import new_work_dir
 from streamwright.sources.kafka import decoded_records
 from streamwright.sources.tables import (CONSUMER_OFFSETS, FLOW_MODELS, FLOW_RECORDS, MODEL_WEIGHTS,
                                          read_table)
 
 
+# Detectors that do not report every 30 seconds, with their interval.
+FAST_DETECTORS = {"VDS-0000417-N": 2.0}
+
+
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FLOW_RECORDS)
 
@@ -32,6 +36,10 @@ def _frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return framing.frames_by_key(_records(spark, tables_dir))
 
 
+def _resynced(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return resync.resynced_frames(resync.segments(_records(spark, tables_dir)))
+
+
 def _written_frames(spark: SparkSession, tables_dir: str, purpose: str) -> DataFrame:
     """The frames written once to a fresh work folder, for jobs that branch on them.
 
@@ -174,7 +182,21 @@ def detector_gaps(spark: SparkSession, tables_dir: str, interval: float = 30.0,
                   intervals: dict[str, float] | None = None) -> DataFrame:
     """Missing reports per detector; ``intervals`` defaults to the one detector that reports every 2 seconds."""
     return framing.detector_gaps(_written_frames(spark, tables_dir, "detector-gaps"), interval,
-                                 {"VDS-0000417-N": 2.0} if intervals is None else intervals)
+                                 FAST_DETECTORS if intervals is None else intervals)
+
+
+def resync_frames(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Frames cut at their times; the other segments go to a quarantine table."""
+    out = out_dir or new_work_dir(spark, "resync-frames")
+    every = materialize(resync.segments(_records(spark, tables_dir)), f"{out}/all")
+    every.where(~resync.is_frame()).drop("vals").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return resync.resynced_frames(every)
+
+
+def flow_series_rebuild(spark: SparkSession, tables_dir: str, interval: float = 30.0,
+                        intervals: dict[str, float] | None = None) -> DataFrame:
+    """Each detector's flow at every moment, by majority of the frames that report it."""
+    return resync.rebuilt_series(_resynced(spark, tables_dir), interval, FAST_DETECTORS if intervals is None else intervals)
 
 
 # Forecasts ------------------------------------------------------------------
@@ -248,6 +270,20 @@ def lstm_last_flow_only(spark: SparkSession, tables_dir: str) -> DataFrame:
         "series", "frame_no", "model_id", "raw")
 
 
+def flow_forecast_ahead(spark: SparkSession, tables_dir: str, model_id: str = "flow-lstm-2026b", steps: int = 12) -> DataFrame:
+    """Each detector's next ``steps`` intervals, forecast from its latest frame on."""
+    spec, = load_models(*_models(spark, tables_dir), [model_id])
+    return forecast_ahead(resync.latest_frames(_resynced(spark, tables_dir)), spec, steps)
+
+
+def fit_correction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Correction gains refitted for every usable model, written as a table for later forecasts."""
+    specs = load_models(*_models(spark, tables_dir))
+    frames = finite_frames(_resynced(spark, tables_dir).withColumnRenamed("segment_no", "frame_no"))
+    fitted = resync.fitted_corrections(score_frames(frames, specs, keep=["supplied_flow"]))
+    return materialize(fitted, out_dir or new_work_dir(spark, "fitted-correction"))
+
+
 def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """MAE and RMSE per series and model (stored models and the last value)."""
     frames = _written_frames(spark, tables_dir, "forecast-accuracy")

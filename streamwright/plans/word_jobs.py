@@ -93,3 +93,8 @@ def delivery_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFram
 def redelivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, redelivered messages and repeated rows per broker."""
     return words.redelivery_report(_deliveries(spark, tables_dir))
+
+
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words of each minute whose share rose most against the minute before."""
+    return words.trending_words(_deliveries(spark, tables_dir))
