@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from streamwright.functions.text import decode_utf8
 from streamwright.sources.kafka import IDENTITY, decoded_records, distinct_records, latest_commits
 
-# Bound on per-partition rows collected to the driver (a topic has at most a
-# few thousand partitions).
-MAX_PARTITIONS_ON_DRIVER = 20_000
 # Up to this many committed partitions the positions become one pushed-down
-# scan predicate; past it they are joined as a small broadcast table.
+# scan predicate; past it they are joined.
 MAX_PREDICATE_PARTITIONS = 256
 
 
@@ -47,48 +44,35 @@ def partition_bounds(records: DataFrame) -> DataFrame:
 def consumer_lag(records: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
     """Offsets between each group's latest commit and the end of each partition.
 
-    Groups are few (each is a consuming application), so their names are
-    read once, checked against a bound and expanded per partition row; every
-    (group, partition) pair gets a row, with a null commit where a group
-    never committed.  Lag then falls back to the whole partition.
+    Every group that has committed on the topic gets a row for each of its
+    partitions, with a null commit where it never committed.  Lag then falls
+    back to the whole partition.
     """
-    groups = [r[0] for r in consumer_offsets.select("group_id").distinct()
-              .limit(MAX_PARTITIONS_ON_DRIVER + 1).collect()]
-    if len(groups) > MAX_PARTITIONS_ON_DRIVER:
-        raise ValueError("too many consumer groups to expand per partition")
-    bounds = partition_bounds(records)
-    pairs = bounds.select("*", F.explode(F.array(*[F.lit(g) for g in sorted(groups)]
-                                                 or [F.lit(None).cast("string")])).alias("group_id"))
+    groups = consumer_offsets.select("group_id", "topic").distinct()
+    pairs = partition_bounds(records).join(groups, "topic")
     commits = (consumer_offsets
                .groupBy("group_id", "topic", "partition")
                .agg(F.max_by("committed_offset",
                              F.struct("committed_at", "committed_offset")).alias("committed_offset")))
     out = pairs.join(commits, ["group_id", "topic", "partition"], "left")
-    return (out.where(F.col("group_id").isNotNull())
-            .select("group_id", "partition", "end_offset", "committed_offset",
-                    (F.col("end_offset") - F.coalesce("committed_offset", "start_offset")).alias("lag")))
+    return (out.select("group_id", "partition", "end_offset", "committed_offset",
+                       (F.col("end_offset") - F.coalesce("committed_offset", "start_offset")).alias("lag")))
 
 
 def records_from_positions(records: DataFrame, consumer_offsets: DataFrame,
                            group_id: str) -> DataFrame:
     """Records at or above the group's committed position on their partition.
 
-    The positions (one per partition, a bounded number) are read to the
-    driver.  For up to ``MAX_PREDICATE_PARTITIONS`` they become one
-    pushed-down scan predicate, so Parquet row groups wholly below a
-    partition's start are never read; beyond that they are broadcast and
-    joined.  A partition the group never committed on is read from its
-    start, which is no filter at all.
+    Up to ``MAX_PREDICATE_PARTITIONS`` positions become one pushed-down scan
+    predicate, so Parquet row groups wholly below a partition's start are
+    never read; more of them are joined.  A partition the group never committed
+    on is read from its start, which is no filter at all.
     """
     commits = latest_commits(consumer_offsets, group_id)
-    rows = commits.limit(MAX_PARTITIONS_ON_DRIVER + 1).collect()
-    if len(rows) > MAX_PARTITIONS_ON_DRIVER:
-        raise ValueError("too many partitions to read positions on the driver")
+    rows = commits.limit(MAX_PREDICATE_PARTITIONS + 1).collect()
     if len(rows) > MAX_PREDICATE_PARTITIONS:
-        positions = records.sparkSession.createDataFrame(
-            [(r["topic"], r["partition"], int(r["committed_offset"])) for r in rows],
-            "p_topic string, p_partition int, p_start long")
-        joined = records.join(F.broadcast(positions),
+        positions = commits.toDF("p_topic", "p_partition", "p_start")
+        joined = records.join(positions,
                               (F.col("topic") == F.col("p_topic")) & (F.col("partition") == F.col("p_partition")),
                               "left")
         return (joined.where(F.col("p_start").isNull() | (F.col("offset") >= F.col("p_start")))
