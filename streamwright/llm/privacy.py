@@ -1,9 +1,9 @@
 """Personal data: patterns, and terms that give a protected entity away.
 
 E-mail and IP addresses, payment cards and phone numbers are found by pattern
-and check.  Each value found is a protected entity.  A term written beside an
-entity in several different contexts, and seldom elsewhere in the corpus,
-reveals that entity even where the value itself is masked.  How much a term
+and check.  Each value found is a protected entity.  A term that shares several
+different texts with an entity, and seldom stands in others, reveals that
+entity even where the value itself is masked or missing.  How much a term
 reveals is its pointwise mutual information with the entity over the entity's
 own information: 0 for an unrelated term, 1 for one that gives it away.
 """
@@ -25,8 +25,7 @@ CARD = r"[0-9](?:[ -]?[0-9])++"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
-CONTEXT_CHARS = 64  # beside an entity, on either side
-PUNCTUATION = ".,;:!?()[]{}\"'|*#%&$<>/\\=+\t\n\x0b\f\r"
+PUNCTUATION = ".,;:!?()[]{}\"'|*#%&$<>/\\=+\t\n\x0b\f\r\u00a0\u00ab\u00bb\u2013\u2014\u2018\u2019\u201a\u201c\u201d\u201e\u2026"
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -87,55 +86,56 @@ def _cut(characters: Column, start: Column, end: Column) -> Column:
     return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
 
 
-def _mentions(found: DataFrame) -> DataFrame:
-    """One row per entity mention: the entity, its context and the terms there with their places."""
+def _without_emails(text: Column) -> Column:
+    """``text`` with spaces in place of e-mail addresses, the one pattern with letters; all places stay."""
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(EMAIL), F.lit(0)), lambda hit: F.repeat(F.lit(" "), F.length(hit)))
+    pairs = F.zip_with(F.split(text, EMAIL, -1), blanks, lambda between, blank: F.concat(between, F.coalesce(blank, F.lit(""))))
+    return F.when(text.contains("@"), F.array_join(pairs, "")).otherwise(text)
 
-    def contexts(chars: Column) -> Column:
-        def context(span: Column) -> Column:
-            low = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-            return F.struct(F.concat(span["kind"], F.lit(":"), F.lower(_cut(chars, span["start"], span["end"]))).alias("entity"),
-                            low.alias("low"), span["start"].alias("start"), span["end"].alias("end"), F.size(chars).alias("size"),
-                            _cut(chars, low, span["start"]).alias("before"),
-                            _cut(chars, span["end"], F.least(span["end"] + CONTEXT_CHARS, F.size(chars))).alias("after"))
-        return F.transform("spans", context)
 
-    rows = found.where(F.size("spans") > 0).select("id", "hash", F.explode(let(F.split("text", "", -1), contexts)).alias("m"))
-    return rows.select("id", "hash", "m.entity", F.xxhash64("m.before", "m.after").alias("context"), F.concat(
-        _terms(F.col("m.before"), F.col("m.low"), F.col("m.low") > 0, F.lit(False)),
-        _terms(F.col("m.after"), F.col("m.end"), F.lit(False), F.col("m.end") + CONTEXT_CHARS < F.col("m.size"))).alias("terms"))
+def _spaced(text: Column) -> Column:
+    return F.translate(_without_emails(text), PUNCTUATION, " " * len(PUNCTUATION))
 
 
-def _terms(context: Column, offset: Column, cut_left: Column, cut_right: Column) -> Column:
-    """Words of letters with their places in the text, without a word that the context's edge cuts."""
+def _entities(text: Column, spans: Column) -> Column:
+    value = lambda s: F.lower(F.substring(text, s["start"] + 1, s["end"] - s["start"]))
+    return F.array_distinct(F.transform(spans, lambda s: F.concat(s["kind"], F.lit(":"), value(s))))
 
-    def placed(parts: Column) -> Column:
-        at = lambda i: F.aggregate(F.slice(parts, 1, i), F.lit(0), lambda acc, w: acc + F.length(w) + 1)
-        terms = F.transform(parts, lambda w, i: F.struct(F.lower(w).alias("term"), (offset + at(i)).alias("start"),
-                                                         (offset + at(i) + F.length(w)).alias("end"), i.alias("i")))
-        whole = lambda t: ~(cut_left & (t["i"] == 0)) & ~(cut_right & (t["i"] == F.size(parts) - 1))
-        return F.filter(terms, lambda t: whole(t) & t["term"].rlike(r"^\p{L}[\p{L}\p{M}-]+$"))
 
-    return let(F.split(F.translate(context, PUNCTUATION, " " * len(PUNCTUATION)), " ", -1), placed)
+def _places(text: Column, removed: Column, generalised: Column) -> Column:
+    """Every occurrence in ``text`` of the terms of both lists, by kind and then by start."""
+
+    def add(acc: Column, word: Column) -> Column:
+        end = acc["at"] + F.length(word)
+        listed = lambda terms: F.array_contains(terms, F.lower(word))
+        grown = lambda kind: F.concat(acc["found"], F.array(F.struct(F.lit(kind).alias("kind"), acc["at"].alias("start"), end.alias("end"))))
+        return F.struct((end + 1).alias("at"), F.when(listed(removed), grown("removed")).when(listed(generalised), grown("generalised"))
+                        .otherwise(acc["found"]).alias("found"))
+
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
+    return F.sort_array(F.aggregate(F.split(_spaced(text), " ", -1), empty, add, lambda acc: acc["found"]))
 
 
-def revealing_terms(found: DataFrame, mentions: DataFrame, min_contexts: int, threshold: float, folder: str) -> DataFrame:
-    """``entity``, ``term`` and ``disclosure`` of the terms at or above ``threshold``.
+def revealing_terms(texts: DataFrame, min_contexts: int, threshold: float, folder: str) -> DataFrame:
+    """``term`` and its highest ``disclosure`` of any entity, of the terms at or above ``threshold``.
 
-    Copies of one passage are one context.  Terms are counted over all texts.
+    ``texts`` holds each different text once: ``digest``, ``entities`` and ``terms``.
+    Entities that stand in the same texts reveal the same terms, so one of them is
+    measured for all; a list of thousands of addresses then costs no more than one.
     """
-    distinct = mentions.select("entity", "context", F.array_distinct(F.transform("terms", lambda t: t["term"])).alias("terms")).dropDuplicates(["entity", "context"])
-    entities = distinct.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= min_contexts)
-    beside = (distinct.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-              .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
-    beside = store(beside.join(entities, "entity"), f"{folder}/beside")
-    written = F.array_distinct(F.split(F.translate(F.lower("text"), PUNCTUATION, " " * len(PUNCTUATION)), " ", -1))
-    counts = found.select(F.explode(written).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    texts = found.count()
-    own = F.log(F.lit(float(texts + 1)) / F.col("n_entity"))  # information of the entity
-    known = F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))
-    return (beside.join(counts, "term").where(own > 0)
-            .select("entity", "term", ((own + F.log(known)) / own).alias("disclosure"))
-            .where(F.col("disclosure") >= threshold))
+    named = texts.select("digest", F.explode("entities").alias("entity"))
+    entities = (named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("where"))
+                .where(F.col("n_entity") >= min_contexts).groupBy("n_entity", "where").agg(F.min("entity").alias("entity")))
+    named = store(named.join(entities, "entity").select("digest", "entity", "n_entity"), f"{folder}/named")
+    together = (texts.join(named, "digest").select("entity", "n_entity", F.explode("terms").alias("term"))
+                .where(F.col("term").rlike(r"^\p{L}[\p{L}\p{M}-]+$")).groupBy("entity", "n_entity", "term")
+                .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
+    together = store(together, f"{folder}/together")
+    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
+    own = F.log(F.lit(float(texts.count() + 1)) / F.col("n_entity"))  # information of the entity
+    return (together.join(counts, "term")
+            .select("term", ((own + F.log(F.col("n_both") / F.col("n_term"))) / own).alias("disclosure"))
+            .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= threshold))
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_contexts: int = 3,
@@ -145,25 +145,27 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Adds ``spans`` to the columns of ``docs`` (in place of a column of that
     name): kind, start and end in code points, end exclusive, by kind and
     then start.  Kinds are :data:`KINDS`, then ``generalised`` and ``removed``
-    for terms within :data:`CONTEXT_CHARS` of an entity whose disclosure
-    reaches the thresholds.  Terms count once they stand in ``min_contexts``
-    different contexts of the entity.  A null text has no spans; ids may be
-    null or repeat.
+    for every occurrence, in any text, of a term whose disclosure of some
+    entity reaches the thresholds.  Terms count once they share
+    ``min_contexts`` different texts with the entity.  A null text has no
+    spans; texts are told apart by digest, so ids may be null or repeat.
     """
     folder = new_work_dir(docs.sparkSession, "privacy")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("hash"), text.alias("text"))
-    mentions = store(_mentions(texts.withColumn("spans", base_spans(F.col("text")))), f"{folder}/mentions")
-    terms = revealing_terms(texts, mentions, min_contexts, generalise_at, folder)
-    kind = F.when(F.col("disclosure") >= remove_at, "removed").otherwise("generalised")
-    added = (mentions.select("id", "hash", "entity", F.explode("terms").alias("t"))
-             .select("id", "hash", "entity", "t.term", "t.start", "t.end").join(terms, ["entity", "term"])
-             .groupBy("id", "hash", "start", "end").agg(F.max(kind).alias("kind"))
-             .groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("added")))
-    added = store(added, f"{folder}/added")
+    written = docs.select(text.alias("text")).select(
+        F.md5("text").alias("digest"), _entities(F.col("text"), base_spans(F.col("text"))).alias("entities"),
+        F.array_distinct(F.split(F.lower(_spaced(F.col("text"))), " ", -1)).alias("terms"))
+    texts = store(written.dropDuplicates(["digest"]), f"{folder}/texts")
+    terms = store(revealing_terms(texts, min_contexts, min(generalise_at, remove_at), folder), f"{folder}/terms")
+    removed = F.col("disclosure") >= remove_at
+    marked = (texts.select("digest", F.explode("terms").alias("term")).join(terms, "term")
+              .groupBy("digest").agg(F.collect_list(F.when(removed, F.col("term"))).alias("removed"),
+                                     F.collect_list(F.when(~removed, F.col("term"))).alias("generalised")))
+    marked = store(marked, f"{folder}/marked")
     rows = docs.select(F.struct("*").alias("row"), text.alias("text"))
-    joined = rows.join(added, F.col("row")[id_col].eqNullSafe(added.id) & (F.xxhash64("text") == added.hash), "left")
-    spans = F.concat(base_spans(F.col("text")), F.coalesce("added", F.array().cast(f"array<{SPAN}>")))
+    joined = rows.join(marked, F.md5("text") == marked.digest, "left")
+    places = F.when(F.col("digest").isNotNull(), _places(F.col("text"), F.col("removed"), F.col("generalised")))
+    spans = F.concat(base_spans(F.col("text")), F.coalesce(places, F.array().cast(f"array<{SPAN}>")))
     return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "spans"], spans.alias("spans"))
 
 
