@@ -44,12 +44,11 @@ def partition_bounds(records: DataFrame) -> DataFrame:
 def consumer_lag(records: DataFrame, consumer_offsets: DataFrame) -> DataFrame:
     """Offsets between each group's latest commit and the end of each partition.
 
-    Every group that has committed on the topic gets a row for each of its
-    partitions, with a null commit where it never committed.  Lag then falls
-    back to the whole partition.
+    Every group gets a row for each partition, with a null commit where it
+    never committed, be it that it has committed on other topics only.  Lag
+    then falls back to the whole partition.
     """
-    groups = consumer_offsets.select("group_id", "topic").distinct()
-    pairs = partition_bounds(records).join(groups, "topic")
+    pairs = partition_bounds(records).crossJoin(consumer_offsets.select("group_id").distinct())
     commits = (consumer_offsets
                .groupBy("group_id", "topic", "partition")
                .agg(F.max_by("committed_offset",
