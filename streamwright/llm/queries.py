@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamwright.llm import language_model, mixing, packing, privacy, quality, sharding, simhash, substrings, vectors
+from streamwright.llm import (
+    language_model, mixing, packing, phrases, privacy, quality, sharding, simhash, substrings, token_counts, vectors, whitening,
+)
 from streamwright.sources.tables import read_table
 
 
@@ -63,3 +65,22 @@ def repeated_passages_removed(spark: SparkSession, tables_dir: str) -> DataFrame
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log-probability of every document by word frequencies and by the recurrent model."""
     return language_model.score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's coordinates along the four directions of most variance, with unit variance."""
+    rows = whitening.whiten(read_table(spark, tables_dir, "embeddings"), components=4)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def phrase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of two to five words that occur together far more often than chance."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"), min_count=100, longest=5, top=2000)
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds 2,048."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counts = token_counts.prefix_counts(read_table(spark, tables_dir, "documents"), vocabulary)
+    tokens = token_counts.tokens_of_prefix(F.col("counts"), F.size("counts"))
+    return counts.select("doc_id", "n_bytes", tokens.alias("n_tokens")).withColumn("over_limit", F.col("n_tokens") > 2048)
