@@ -33,8 +33,9 @@ NUMBERED = 1 << 18  # most frequent words, and phrases of each length, that get
 TILE_BITS = 10
 DENSE_PAIRS = 1 << 16  # pairs from which a tile is counted directly
 BITMAP_BITS = 26
-GATHERED_PAIRS = 2_000_000
-HELD_WORDS = 500_000
+GATHERED_PAIRS = 1_000_000
+HELD_WORDS = 300_000
+ENCODED_TEXTS = 200  # texts whose words are held at a time
 NONE = -1  # a word that is not frequent, or the end of a piece
 
 # A-Z in lower case, line ends as marks that part pieces, tabs as spaces.
@@ -171,21 +172,19 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, folder: str
     numbers = number(units)
 
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = defaultdict(dict)
+        known: dict[str, dict[bytes, int]] = defaultdict(lambda: {b".": NONE})
         for part in parts:
-            split = [(lang, words_of(text.as_py())) for lang, text in zip(part.column(0).to_pylist(), part.column(1))]
-            fresh: dict[str, set] = defaultdict(set)
-            for lang, found in split:
-                fresh[lang].update(found)
-            for lang, found in fresh.items():
-                new = [w for w in found if w not in known[lang] and w != b"."]
-                known[lang][b"."] = NONE
-                known[lang].update(zip(new, numbers.find(np.array([word_key(lang.encode(), w) for w in new], np.int64)).tolist()))
-            ids = [np.array([*map(known[lang].__getitem__, found), NONE], np.int64) for lang, found in split]
-            if sum(map(len, known.values())) > HELD_WORDS:
-                known.clear()
-            ids = [x[np.r_[True, (x[1:] != NONE) | (x[:-1] != NONE)]].tobytes() for x in ids]
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
+            for at in range(0, part.num_rows, ENCODED_TEXTS):
+                some = part.slice(at, ENCODED_TEXTS)
+                split = [(lang, words_of(text.as_py())) for lang, text in zip(some.column(0).to_pylist(), some.column(1))]
+                for lang in {lang for lang, _ in split}:
+                    new = list({w for own, found in split if own == lang for w in found} - known[lang].keys())
+                    known[lang].update(zip(new, numbers.find(np.array([word_key(lang.encode(), w) for w in new], np.int64)).tolist()))
+                ids = [np.array([*map(known[lang].__getitem__, found), NONE], np.int64) for lang, found in split]
+                if sum(map(len, known.values())) > HELD_WORDS:
+                    known.clear()
+                ids = [x[np.r_[True, (x[1:] != NONE) | (x[:-1] != NONE)]].tobytes() for x in ids]
+                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
     encoded = store(texts.mapInArrow(encode, "ids binary"), f"{folder}/ids")
     found, known = [units], []

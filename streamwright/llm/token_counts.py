@@ -20,7 +20,7 @@ import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import accumulate, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,8 @@ class Vocabulary:
         self.longest = max(len(t.removesuffix(self.end)) for t in self.tokens)
         if self.longest > TAIL:
             raise ValueError(f"{path}: a token of {self.longest} symbols is too long")
+        own = {t.removesuffix(self.end) for t in self.tokens} - {""}
+        self.endings: dict[str, tuple | None] = dict.fromkeys(t[i:] for t in own for i in range(len(t)))
         self.marks = [t["content"] for t in parts["added_tokens"]]
         self.split = Tokenizer.from_file(path).pre_tokenizer.pre_tokenize_str
         self.kinds: dict[str, str] = {}
@@ -132,28 +134,42 @@ class Vocabulary:
 
         ``tail`` holds the last :data:`TAIL` symbols; a shorter one is the whole word, which is remembered.
         """
-        whole = len(tail) < TAIL
-        known = self.entries.get(tail) if whole else None
+        known = self.entries.get(tail)
         if known is not None:
             return known
-        inner = last = ended = None
-        for length in range(min(len(tail), self.longest), 0, -1):
-            token = tail[-length:]
-            if inner is None and token in self.tokens and self.follows(before[-length][1], token):
-                inner, last = before[-length][0] + 1, token
-            token += self.end
-            if ended is None and token in self.tokens and self.follows(before[-length][1], token):
-                ended = before[-length][0] + 1
-        known = (inner, last, ended)
-        if whole:
+        found = tail[-1]
+        for length in range(2, len(tail) + 1):
+            if tail[-length:] not in self.endings:
+                break
+            found = tail[-length:]
+        candidates = self.endings[found] or self._candidates(found)
+        inner, last = self._last(before, candidates[0])
+        known = (inner, last, self._last(before, candidates[1])[0])
+        if len(tail) < TAIL:
             if len(self.entries) >= CACHED_PREFIXES:
                 self.entries.clear()
             self.entries[tail] = known
         return known
 
+    def _candidates(self, symbols: str) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+        """Tokens that ``symbols`` end with, longest first: those within a word and those at its end."""
+        parts = [(n, symbols[-n:]) for n in range(len(symbols), 0, -1)]
+        found = self.endings[symbols] = ([(n, t) for n, t in parts if t in self.tokens],
+                                         [(n, t + self.end) for n, t in parts if t + self.end in self.tokens])
+        return found
+
+    def _last(self, before: list[Entry], candidates: list[tuple[int, str]]) -> tuple[int, str]:
+        """Tokens up to and with the one candidate that stays apart from the token before it."""
+        for length, token in candidates:
+            count, own, _ = before[-length]
+            fits = self.fits.get((own, token))
+            if fits or (fits is None and self.follows(own, token)):
+                return count + 1, token
+        raise ValueError(f"no token fits at the end of {candidates}")
+
     def read(self, entries: list[Entry], tail: str, character: str) -> str:
         """Add the entries of one more character of a word; returns its new tail."""
-        for symbol in self.symbols(character):
+        for symbol in self.symbols_of.get(character) or self.symbols(character):
             tail = (tail + symbol)[-TAIL:]
             entries.append(self.entry(entries, tail))
         return tail
@@ -269,10 +285,18 @@ class Runs(dict):
                 prefixes.append(character)
             counts = prefixes.totals[1:]
         else:
-            counts, entries, tail = [], [NOTHING], ""
-            for character in word:
-                tail = self.vocabulary.read(entries, tail, character)
-                counts.append(entries[-1][2])
+            known, entries, tail = self.vocabulary, [NOTHING], ""
+            symbols = "".join(map(known.symbols, word))
+            if len(symbols) < TAIL:
+                held = known.entries.get
+                for i in range(1, len(symbols) + 1):
+                    entries.append(held(symbols[:i]) or known.entry(entries, symbols[:i]))
+            else:
+                for character in word:
+                    tail = known.read(entries, tail, character)
+            counts = [e[2] for e in entries[1:]]
+            if len(symbols) > len(word):
+                counts = [counts[i - 1] for i in accumulate(len(known.symbols(c)) for c in word)]
         if len(word) <= CACHED_LENGTH:
             if len(self.words) >= CACHED_RUNS:
                 self.words.clear()
