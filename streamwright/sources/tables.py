@@ -9,6 +9,7 @@ Parquet scan gives column pruning and filter pushdown for free.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -82,3 +83,13 @@ def read_folder_stream(spark: SparkSession, folder: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
+
+
+def read_if_written(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The table in ``folder``, wherever Spark resolves that path; no rows if it was never written."""
+    try:
+        return spark.read.schema(schema).parquet(folder)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-import math
-
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from streamwright.operators import framing, words
 from streamwright.plans import flow_jobs
+from streamwright.plans.stream_jobs import settled_frames, start_framing
 from streamwright.sources.tables import KAFKA_RECORD_SCHEMA, NSQ_DELIVERY_SCHEMA, read_folder_stream, read_table
-from streamwright.streaming import deliveries, word_count
+from streamwright.streaming import deliveries, forecast, word_count
 from streamwright.streaming import framing as stream_framing
-from streamwright.streaming.forecast import forecast_unkeyed, read_report, start_forecast
+from streamwright.streaming.forecast import forecast_settled, read_report, start_forecast
+from support import rows_of_spark
 
 BATCHES = 3
 
@@ -43,40 +45,70 @@ def _run_in_pieces(spark, paths, watched, start_query):
         assert q.exception() is None
 
 
-def test_stream_frames_survive_restarts(spark, odd_tables, tmp_path):
-    paths = _land_flow_batches(spark, odd_tables, str(tmp_path / "landing"))
-    watched, out, ckpt = str(tmp_path / "watched"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-
-    def start():
-        groups = stream_framing.frame_stream(read_folder_stream(spark, watched, KAFKA_RECORD_SCHEMA))
+def _values(rows):
+    """Rows as sorted tuples, with NaN equal to itself."""
+    return rows_of_spark(rows)
 
-        def write(batch, epoch_id):
-            batch.persist()
-            stream_framing.keyed(batch).write.mode("overwrite").parquet(f"{out}/epoch={epoch_id}")
-            stream_framing.unkeyed(batch).write.mode("overwrite").parquet(f"{out}-unkeyed/epoch={epoch_id}")
-            batch.unpersist()
-        return (groups.writeStream.foreachBatch(write).option("checkpointLocation", ckpt)
-                .trigger(availableNow=True).start())
 
-    _run_in_pieces(spark, paths, watched, start)
-    settled = stream_framing.recut(spark.read.parquet(f"{out}-unkeyed"))
-    groups = spark.read.parquet(out).unionByName(settled, allowMissingColumns=True)
-    got = stream_framing.accepted(groups)
-    table = framing.frames_by_key(read_table(spark, odd_tables, "flow_records"))
-
-    def nan_safe(x):
-        return "nan" if math.isnan(x) else x
-
-    def key(r):
-        return (r.series, r.frame_no, tuple(nan_safe(x) for x in r.flows),
-                nan_safe(r.supplied_flow), nan_safe(r.time))
-    g = sorted((key(r) for r in got.collect()), key=repr)
-    t = sorted((key(r) for r in table.collect()), key=repr)
-    assert g == t and len(g) > 1000
-    assert any(r[0] is None for r in g)  # records without a key lie on several partitions
-    columns = ["series", "frame_no", "bad_fields"]
-    rejects = framing.frame_rejects(read_table(spark, odd_tables, "flow_records")).select(columns)
-    assert sorted(stream_framing.rejected(groups).select(columns).collect(), key=repr) == sorted(rejects.collect(), key=repr)
+def test_stream_frames_survive_restarts(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(stream_framing, "WHOLE_STATE_BATCHES", 2)
+    paths = _land_flow_batches(spark, odd_tables, str(tmp_path / "landing"))
+    watched, out = str(tmp_path / "watched"), str(tmp_path / "out")
+    _run_in_pieces(spark, paths, watched, lambda: start_framing(read_folder_stream(spark, watched, KAFKA_RECORD_SCHEMA), out))
+    table = read_table(spark, odd_tables, "flow_records")
+    got = _values(settled_frames(spark, out))
+    assert got == _values(framing.frames_by_key(table).drop("partition", "offset")) and len(got) > 1000
+    assert any(r[0] == ("null",) for r in got)  # records without a key lie on several partitions
+    assert _values(settled_frames(spark, out, "quarantine")) == _values(framing.frame_rejects(table).drop("partition", "offset"))
+
+
+def _records(rows):
+    return [(bytearray(k.encode()) if k else None, bytearray(";".join(map(str, v)).encode()), "t", p, o, None, 0, None) for k, p, o, v in rows]
+
+
+# Made-up batches of (detector, partition, offset, values); each detector counts up from 0 in order of partition and offset.
+def test_detectors_on_several_partitions(spark, tmp_path):
+    batches = [
+        [("moved", 0, 1, range(0, 20)), ("back", 3, 1, range(30, 60)), (None, 1, 5, range(20, 30)), ("stays", 0, 2, range(0, 5))],
+        [("moved", 4, 0, range(20, 45)), ("moved", 0, 1, range(0, 20)), ("back", 0, 9, range(0, 30)), (None, 0, 5, range(0, 20))],
+        [("moved", 4, 0, range(20, 45)), ("moved", 4, 7, range(45, 70)), ("back", 3, 2, range(60, 70)), ("stays", 0, 10, range(5, 30)), ("stays", 9, 3, range(30, 44))]]
+    out = str(tmp_path)
+    for epoch, rows in enumerate(batches):
+        frames = stream_framing.cut_batch(spark.createDataFrame(_records(rows), KAFKA_RECORD_SCHEMA), out, epoch)
+        stream_framing.complete(frames).write.parquet(f"{out}/frames/epoch={epoch}")
+    assert {r.series for r in stream_framing.scattered_series(spark, out).collect()} == {"back"}
+    held = stream_framing.without_scattered(spark.read.parquet(f"{out}/frames"), out).select("series", "frame_no", "vals")
+    got = [(r.series, r.frame_no, r.vals) for r in held.union(stream_framing.settled(spark, out).select(held.columns)).collect()]
+    size = {"moved": 70, "back": 70, None: 30, "stays": 44}
+    want = [(s, i, [float(v) for v in range(14 * i, 14 * i + 14)]) for s, n in size.items() for i in range(n // 14)]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
+def test_failure_between_two_writes_changes_nothing(spark, small_tables, tmp_path, monkeypatch):
+    paths = _land_flow_batches(spark, small_tables, str(tmp_path / "landing"))
+    watched, out, ckpt = str(tmp_path / "watched"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    report, failed = forecast._report, []
+
+    def failing(groups, out_dir, epoch, *rest):
+        done = report(groups, out_dir, epoch, *rest)
+        if epoch == 1 and not failed:
+            failed.append(epoch)
+            raise RuntimeError("stopped after the report, before the messages")
+        return done
+
+    monkeypatch.setattr(forecast, "_report", failing)
+    for path in paths:
+        spark.read.parquet(path).write.mode("append").parquet(watched)
+        for _ in range(2):
+            query = start_forecast(read_folder_stream(spark, watched, KAFKA_RECORD_SCHEMA), out, ckpt, available_now=True)
+            try:
+                query.awaitTermination()
+            except StreamingQueryException:
+                assert failed
+    forecast_settled(spark, out)
+    want = flow_jobs.forecast_message(spark, small_tables)
+    assert failed and _values(read_report(spark, out).select("series", "frame_no", "value")) == _values(want.select("series", "frame_no", "value"))
+    assert _values(forecast.read_topic_files(spark, out)) == _values(want.select("value"))
 
 
 def test_stream_forecast_report(spark, small_tables, tmp_path):
@@ -84,11 +116,10 @@ def test_stream_forecast_report(spark, small_tables, tmp_path):
     watched, out, ckpt = str(tmp_path / "watched"), str(tmp_path / "out"), str(tmp_path / "ckpt")
 
     def start():
-        groups = stream_framing.frame_stream(read_folder_stream(spark, watched, KAFKA_RECORD_SCHEMA))
-        return start_forecast(groups, out, ckpt, available_now=True)
+        return start_forecast(read_folder_stream(spark, watched, KAFKA_RECORD_SCHEMA), out, ckpt, available_now=True)
 
     _run_in_pieces(spark, paths, watched, start)
-    forecast_unkeyed(spark, out)
+    forecast_settled(spark, out)
     got = {(r.series, r.frame_no): (r.predicted, r.actual, r.time, r.value)
            for r in read_report(spark, out).collect()}
     fc = flow_jobs.forecast_report(spark, small_tables, str(tmp_path / "report"))
