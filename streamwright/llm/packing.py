@@ -12,7 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 # How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TEXT_END = {"<|endoftext|>": 50256}  # the special token of these vocabularies, one id also where a text spells it out
 DOCUMENT_END = 0
 GROUP_TOKENS = 1_000_000  # documents packed together: about a thousand sequences
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -33,7 +34,7 @@ def load_ranks(path: str) -> tiktoken.Encoding:
     """Encoding of a rank file: base64 token and rank per line."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=TEXT_END)
 
 
 def place(lengths: np.ndarray, capacity: int, linear: float, quadratic: float) -> list[tuple[int, int, int, int, int]]:
@@ -84,7 +85,7 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
     """
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_ranks(ranks_path).encode_ordinary
+        encode = partial(load_ranks(ranks_path).encode, allowed_special="all")
         sequence = TaskContext.get().partitionId() << 33
         pieces: list[tuple] = []  # (doc_id, start, ids, tokens of the document)
         size = 0

@@ -51,10 +51,9 @@ def assign_shards(docs: DataFrame, shards: int = 8, id_col: str = "doc_id", text
     splitters = sampled_splitters(keyed, RANGES, SAMPLE_PER_RANGE)
     passed = [((F.col("k1") > a) | ((F.col("k1") == a) & (F.col("k2") >= b))).cast("int") for a, b in splitters]
     ranged = keyed.withColumn("range", reduce(lambda x, y: x + y, passed, F.lit(0)))
-    rows = {r["range"]: r["n"] for r in ranged.groupBy("range").agg(F.count(F.lit(1)).alias("n")).collect()}
-    parts = reduce(lambda e, r: F.when(F.col("range") == r[0], -(-r[1] // RANGE_ROWS)).otherwise(e),
-                   [x for x in rows.items() if x[1] > RANGE_ROWS], F.lit(1))
-    ranged = ranged.withColumn("part", F.pmod(F.xxhash64("k2", F.lit("part")), parts).cast("int"))
+    parts = ranged.groupBy("range").agg(F.ceil(F.count(F.lit(1)) / RANGE_ROWS).alias("parts"))  # at most RANGES rows
+    ranged = (ranged.join(F.broadcast(parts), "range")
+              .withColumn("part", F.pmod(F.xxhash64("k2", F.lit("part")), F.col("parts")).cast("int")).drop("parts"))
 
     totals = ranged.groupBy("range", "part").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("bytes"))
     before = Window.orderBy("range", "part").rowsBetween(Window.unboundedPreceding, -1)

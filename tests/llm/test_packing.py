@@ -14,10 +14,9 @@ RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 def test_pieces_rebuild_documents_and_fill_sequences(spark, monkeypatch):
     monkeypatch.setattr(packing, "GROUP_TOKENS", 5000)
-    texts = ODD_TEXTS + random_texts(300) + ["<|endoftext|> is plain text here"]
+    texts = ODD_TEXTS + random_texts(300) + ["a <|endoftext|> b", "<|endoftext|><|endoftext"]
     rows = packing.pack(documents(spark, texts).repartition(3).sortWithinPartitions("doc_id"), RANKS).collect()
     reference = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
-    reference.encode_special_tokens = True
     docs, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
         docs[r.doc_id].append(r)

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 from made_up import ODD_TEXTS, documents, random_texts
+from pyspark.sql import functions as F
 
 from streamwright.llm import sharding
 
@@ -27,6 +28,15 @@ def test_shards_are_balanced_and_gapless(spark, monkeypatch, range_rows):
     assert max(sizes) - min(sizes) <= 2 * max(r["size"] for r in rows)
 
 
+def test_every_range_overfull(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RANGE_ROWS", 10)
+    docs = spark.range(8000).selectExpr("id AS doc_id", "repeat('x', int(id % 50)) || id AS text")
+    rows = sharding.assign_shards(docs).groupBy("shard").agg(F.sum("size").alias("bytes"), F.count_distinct("slot").alias("slots"),
+                                                             F.max("slot").alias("last")).collect()
+    assert len(rows) == 8 and sum(r.slots for r in rows) == 8000
+    assert all(r["last"] == r.slots - 1 for r in rows) and max(r.bytes for r in rows) - min(r.bytes for r in rows) <= 2 * 60
+
+
 def test_write_shards_keeps_all_columns(spark, tmp_path):
     docs = documents(spark, random_texts(50))
     sharding.write_shards(docs, str(tmp_path / "shards"), shards=4)
