@@ -81,13 +81,26 @@ def parse_values(value) -> Column:
     return F.transform(non_empty_fields(value), parse_number)
 
 
+def _rounded(x: Column, digits: int) -> Column:
+    """``x`` with so many significant digits, as Java writes numbers, without trailing zeros."""
+    text = F.format_string(f"%.{digits - 1}e", x)
+    short = lambda number: F.regexp_replace(number, r"(\.\d+?)0+$", "$1")
+    scientific = F.concat(short(F.substring_index(text, "e", 1)), F.lit("E"), F.substring_index(text, "e", -1).cast("int").cast("string"))
+    return F.when((F.abs(x) >= 1e-3) & (F.abs(x) < 1e7), short(text.cast("decimal(38,20)").cast("string"))).otherwise(scientific)
+
+
 def format_double(x) -> Column:
-    """A double as Java writes it: ``12.0``, ``-102.5``, ``1.77241044E9``.
+    """A double as its shortest decimal in Java's notation: ``12.0``, ``-102.5``, ``1.77241044E9``.
 
     Plain notation with at least one fraction digit when 1e-3 <= |x| < 1e7,
     otherwise mantissa, ``E`` and exponent; ``NaN``, ``Infinity`` and
-    ``-Infinity`` spelled out; both zeros are ``0.0``.  Spark's
-    double-to-string cast is Java's ``Double.toString``, so this stays a
-    native expression.
+    ``-Infinity`` spelled out; both zeros are ``0.0``.  Spark's cast gives
+    this for nearly all numbers, but writes some with digits that are not
+    needed (``1.9999999999999998E23``); long ones are therefore tried with 15
+    and 16 digits, and the first that reads back as the same number is taken.
     """
-    return F.when(as_col(x) == 0, F.lit("0.0")).otherwise(as_col(x).cast("string"))
+    x = as_col(x)
+    plain = x.cast("string")
+    shorter = lambda digits: F.when(_rounded(x, digits).try_cast("double") == x, _rounded(x, digits))
+    long = (F.length(plain) > 16) & (F.abs(x) < float("inf"))
+    return F.when(x == 0, F.lit("0.0")).when(long, F.coalesce(shorter(15), shorter(16), plain)).otherwise(plain)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -49,3 +50,13 @@ def test_java_number_format(spark):
     assert [r[0] for r in df.select(format_double("x")).collect()] == [
         "12.0", "1.538352E9", "0.001", "0.0", "-102.5", "1.0E7", "9999999.0",
         "NaN", "Infinity", "-Infinity", "57.25"]
+
+
+def test_shortest_decimals(spark):
+    draw = random.Random(8)
+    numbers = [2e23, -2e23, 1e23, 8.41e21, 2.2250738585072014e-308, 1.7976931348623157e308, 1e-3, 9999999.999999998, 0.1 + 0.2, 123456.78901234567]
+    numbers += [draw.uniform(0, 500) for _ in range(500)] + [float(f"{draw.randrange(1, 10**draw.randrange(1, 17))}e{draw.randrange(-300, 290)}") for _ in range(2000)]
+    rows = spark.createDataFrame([(x,) for x in numbers], "x double").select("x", format_double("x").alias("text")).collect()
+    digits = lambda text: len(text.lower().split("e")[0].replace("-", "").replace(".", "").strip("0"))
+    assert [r for r in rows if float(r.text) != r.x or digits(r.text) > digits(repr(r.x))] == []
+    assert rows[0].text == "2.0E23"
