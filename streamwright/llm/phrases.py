@@ -33,9 +33,9 @@ NUMBERED = 1 << 18  # most frequent words, and phrases of each length, that get
 TILE_BITS = 10
 DENSE_PAIRS = 1 << 16  # pairs from which a tile is counted directly
 BITMAP_BITS = 26
-GATHERED_PAIRS = 1_000_000
-HELD_WORDS = 300_000
-ENCODED_TEXTS = 200  # texts whose words are held at a time
+GATHERED_PAIRS = 500_000
+HELD_WORDS = 100_000
+HELD_TEXTS = 200  # texts read at a time
 NONE = -1  # a word that is not frequent, or the end of a piece
 
 # A-Z in lower case, line ends as marks that part pieces, tabs as spaces.
@@ -152,11 +152,13 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, folder: str
     def count_words(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter] = defaultdict(Counter)
         for part in parts:
-            for lang, text in zip(part.column(0).to_pylist(), part.column(1)):
-                seen[lang].update(words_of(text.as_py()))
-            if sum(map(len, seen.values())) > HELD_WORDS:
-                yield counted(seen)
-                seen.clear()
+            for at in range(0, part.num_rows, HELD_TEXTS):
+                some = part.slice(at, HELD_TEXTS)
+                for lang, text in zip(some.column(0).to_pylist(), some.column(1)):
+                    seen[lang].update(words_of(text.as_py()))
+                if sum(map(len, seen.values())) > HELD_WORDS:
+                    yield counted(seen)
+                    seen.clear()
         yield counted(seen)
 
     def counted(seen: dict[str, Counter]) -> pa.RecordBatch:
@@ -174,8 +176,8 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, folder: str
     def encode(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, dict[bytes, int]] = defaultdict(lambda: {b".": NONE})
         for part in parts:
-            for at in range(0, part.num_rows, ENCODED_TEXTS):
-                some = part.slice(at, ENCODED_TEXTS)
+            for at in range(0, part.num_rows, HELD_TEXTS):
+                some = part.slice(at, HELD_TEXTS)
                 split = [(lang, words_of(text.as_py())) for lang, text in zip(some.column(0).to_pylist(), some.column(1))]
                 for lang in {lang for lang, _ in split}:
                     new = list({w for own, found in split if own == lang for w in found} - known[lang].keys())
@@ -193,11 +195,13 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, folder: str
         def count(parts: Iterator[pa.RecordBatch], known=tuple(known)) -> Iterator[pa.RecordBatch]:
             held, size = [], 0
             for part in parts:
-                held.append(neighbours(np.frombuffer(b"".join(part.column(0).to_pylist()), np.int64), known))
-                size += len(held[-1][0])
-                if size >= GATHERED_PAIRS:
-                    yield pairs(held)
-                    held, size = [], 0
+                for at in range(0, part.num_rows, HELD_TEXTS):
+                    ids = b"".join(part.column(0).slice(at, HELD_TEXTS).to_pylist())
+                    held.append(neighbours(np.frombuffer(ids, np.int64), known))
+                    size += len(held[-1][0])
+                    if size >= GATHERED_PAIRS:
+                        yield pairs(held)
+                        held, size = [], 0
             if held:
                 yield pairs(held)
 
