@@ -207,7 +207,12 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, folder: str
 
         def pairs(held: list) -> pa.RecordBatch:
             left, right, n = count_pairs(*map(np.concatenate, zip(*held)))
-            return pa.RecordBatch.from_arrays([*map(pa.array, (pair_keys(left, right), left, right, n))], ["key", "left", "right", "count"])
+            return pa.RecordBatch.from_arrays([*map(pa.array, (left, right, n))], ["left", "right", "count"])
+
+        def keyed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                keys = pair_keys(part.column(0).to_numpy(), part.column(1).to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *part.columns], ["key", "left", "right", "count"])
 
         def numbered(parts: Iterator[pa.RecordBatch], numbers=numbers) -> Iterator[pa.RecordBatch]:
             for part in parts:
@@ -215,8 +220,9 @@ def frequent_phrases(texts: DataFrame, min_count: int, longest: int, folder: str
                 yield pa.RecordBatch.from_arrays([ids, *part.columns[1:]], ["id", "lang", "words"])
 
         shorter = found[-1].select("key", "lang", "words").mapInArrow(numbered, "id long, lang string, words array<string>")
-        often = (encoded.mapInArrow(count, "key long, left long, right long, count long").groupBy("key", "left", "right")
-                 .agg(F.sum("count").alias("count")).where(F.col("count") >= min_count))
+        often = (encoded.mapInArrow(count, "left long, right long, count long").groupBy("left", "right")
+                 .agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+                 .mapInArrow(keyed, "key long, left long, right long, count long"))
         ends = shorter.select(F.col("id").alias("right"), F.element_at("words", -1).alias("end"))
         longer = (often.join(shorter.withColumnRenamed("id", "left"), "left").join(ends, "right")
                   .select("key", "lang", F.concat("words", F.array("end")).alias("words"), "count"))
