@@ -10,6 +10,8 @@ own information: 0 for an unrelated term, 1 for one that gives it away.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 
 PUNCTUATION = ".,;:!?()[]{}\"'|*#%&$<>/\\=+\t\n\x0b\f\r\u00a0\u00ab\u00bb\u2013\u2014\u2018\u2019\u201a\u201c\u201d\u201e\u2026"
+HASH_BITS = 1 << 24
 SPAN = "struct<kind:string,start:int,end:int>"
 
 
@@ -86,15 +89,29 @@ def _cut(characters: Column, start: Column, end: Column) -> Column:
     return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
 
 
-def _without_emails(text: Column) -> Column:
-    """``text`` with spaces in place of e-mail addresses, the one pattern with letters; all places stay."""
-    blanks = F.transform(F.regexp_extract_all(text, F.lit(EMAIL), F.lit(0)), lambda hit: F.repeat(F.lit(" "), F.length(hit)))
-    pairs = F.zip_with(F.split(text, EMAIL, -1), blanks, lambda between, blank: F.concat(between, F.coalesce(blank, F.lit(""))))
-    return F.when(text.contains("@"), F.array_join(pairs, "")).otherwise(text)
+def _rewritten(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """``text`` with ``label(at, span)`` in place of each span; ``at`` is where the spans before it end."""
+
+    def rebuilt(chars: Column, ordered: Column) -> Column:
+        def add(acc: Column, s: Column) -> Column:
+            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
+                            F.concat(acc["parts"], F.array(_cut(chars, acc["at"], s["start"]), label(acc["at"], s))).alias("parts"))
+        zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(ordered, zero, add, lambda acc: F.concat(F.array_join(acc["parts"], ""), _cut(chars, acc["at"], F.size(chars))))
+
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    return F.when(F.size(spans) > 0, let(F.split(text, "", -1), lambda chars: let(by_start, lambda s: rebuilt(chars, s)))).otherwise(text)
+
 
+def _spaced(text: Column, spans: Column) -> Column:
+    """``text`` with spaces in place of punctuation and of the pattern matches ``spans``; all places stay."""
+    blank = lambda at, s: F.repeat(F.lit(" "), F.greatest(s["end"] - F.greatest(at, s["start"]), F.lit(0)))
+    return F.translate(_rewritten(text, spans, blank), PUNCTUATION, " " * len(PUNCTUATION))
 
-def _spaced(text: Column) -> Column:
-    return F.translate(_without_emails(text), PUNCTUATION, " " * len(PUNCTUATION))
+
+def _terms(text: Column, spans: Column) -> Column:
+    """The different terms of ``text``, in lower case: what stands between spaces and holds a letter or digit."""
+    return F.filter(F.array_distinct(F.split(F.lower(_spaced(text, spans)), " ", -1)), lambda t: t.rlike(r"[\p{L}\p{N}]"))
 
 
 def _entities(text: Column, spans: Column) -> Column:
@@ -102,7 +119,7 @@ def _entities(text: Column, spans: Column) -> Column:
     return F.array_distinct(F.transform(spans, lambda s: F.concat(s["kind"], F.lit(":"), value(s))))
 
 
-def _places(text: Column, removed: Column, generalised: Column) -> Column:
+def _places(text: Column, base: Column, removed: Column, generalised: Column) -> Column:
     """Every occurrence in ``text`` of the terms of both lists, by kind and then by start."""
 
     def add(acc: Column, word: Column) -> Column:
@@ -113,26 +130,54 @@ def _places(text: Column, removed: Column, generalised: Column) -> Column:
                         .otherwise(acc["found"]).alias("found"))
 
     empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    return F.sort_array(F.aggregate(F.split(_spaced(text), " ", -1), empty, add, lambda acc: acc["found"]))
+    return F.sort_array(F.aggregate(F.split(_spaced(text, base), " ", -1), empty, add, lambda acc: acc["found"]))
+
+
+def bits_of(rows: DataFrame, key: str) -> DataFrame:
+    """The hashes of ``key`` as a set of :data:`HASH_BITS` bits, 64 in a row: the same size for any table."""
+    bit = F.pmod(F.xxhash64(key), F.lit(HASH_BITS))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    return rows.select(F.floor(bit / 64).alias("block"), one.alias("bit")).groupBy("block").agg(F.bit_or("bit").alias("bits"))
 
 
-def revealing_terms(texts: DataFrame, min_contexts: int, threshold: float, folder: str) -> DataFrame:
+def maybe_in(rows: DataFrame, key: str, bits: DataFrame) -> DataFrame:
+    """``rows`` with ``maybe``: false only if ``key`` is certainly not among the keys behind ``bits``."""
+    bit = F.pmod(F.xxhash64(key), F.lit(HASH_BITS))
+    joined = rows.join(F.broadcast(bits), F.floor(bit / 64) == F.col("block"), "left")
+    return joined.select(*rows.columns, F.coalesce(F.getbit("bits", (bit % 64).cast("int")) == 1, F.lit(False)).alias("maybe"))
+
+
+def different_texts(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
+    """Each different text of ``rows`` (``digest``, ``text``) once, and their number.
+
+    Only texts whose digest may stand in several rows are shuffled.
+    """
+    digests = store(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")), f"{folder}/digests")
+    told = maybe_in(rows, "digest", store(bits_of(digests.where("n > 1"), "digest"), f"{folder}/repeated"))
+    several = store(told.where("maybe").select("digest", "text").distinct(), f"{folder}/several")
+    return told.where("not maybe").select("digest", "text").union(several), digests.count()
+
+
+def revealing_terms(texts: DataFrame, n_texts: int, min_contexts: int, threshold: float, folder: str) -> DataFrame:
     """``term`` and its highest ``disclosure`` of any entity, of the terms at or above ``threshold``.
 
-    ``texts`` holds each different text once: ``digest``, ``entities`` and ``terms``.
+    ``texts`` holds each different text once: ``digest``, ``text`` and ``base``, its pattern matches.
     Entities that stand in the same texts reveal the same terms, so one of them is
     measured for all; a list of thousands of addresses then costs no more than one.
     """
-    named = texts.select("digest", F.explode("entities").alias("entity"))
+    telling = store(texts.where(F.size("base") > 0).select("digest", _entities(F.col("text"), F.col("base")).alias("entities"),
+                                                           _terms(F.col("text"), F.col("base")).alias("terms")), f"{folder}/telling")
+    named = telling.select("digest", F.explode("entities").alias("entity"))
     entities = (named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("where"))
                 .where(F.col("n_entity") >= min_contexts).groupBy("n_entity", "where").agg(F.min("entity").alias("entity")))
     named = store(named.join(entities, "entity").select("digest", "entity", "n_entity"), f"{folder}/named")
-    together = (texts.join(named, "digest").select("entity", "n_entity", F.explode("terms").alias("term"))
-                .where(F.col("term").rlike(r"^\p{L}[\p{L}\p{M}-]+$")).groupBy("entity", "n_entity", "term")
-                .agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
+    together = (telling.join(named, "digest").select("entity", "n_entity", F.explode("terms").alias("term"))
+                .groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
     together = store(together, f"{folder}/together")
-    counts = texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    own = F.log(F.lit(float(texts.count() + 1)) / F.col("n_entity"))  # information of the entity
+    candidates = store(bits_of(together, "term"), f"{folder}/candidates")
+    counts = (maybe_in(texts.select(F.explode(_terms(F.col("text"), F.col("base"))).alias("term")), "term", candidates)
+              .where("maybe").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
+    own = F.log(F.lit(float(n_texts + 1)) / F.col("n_entity"))  # information of the entity
     return (together.join(counts, "term")
             .select("term", ((own + F.log(F.col("n_both") / F.col("n_term"))) / own).alias("disclosure"))
             .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= threshold))
@@ -147,41 +192,42 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     then start.  Kinds are :data:`KINDS`, then ``generalised`` and ``removed``
     for every occurrence, in any text, of a term whose disclosure of some
     entity reaches the thresholds.  Terms count once they share
-    ``min_contexts`` different texts with the entity.  A null text has no
+    ``min_contexts`` different texts with the entity; numbers are terms too,
+    pattern matches and their parts are not.  A null text has no
     spans; texts are told apart by digest, so ids may be null or repeat.
+
+    Texts are read again in each pass rather than kept as lists of terms, and
+    only repeated texts and those with revealing terms are shuffled.
     """
     folder = new_work_dir(docs.sparkSession, "privacy")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    written = docs.select(text.alias("text")).select(
-        F.md5("text").alias("digest"), _entities(F.col("text"), base_spans(F.col("text"))).alias("entities"),
-        F.array_distinct(F.split(F.lower(_spaced(F.col("text"))), " ", -1)).alias("terms"))
-    texts = store(written.dropDuplicates(["digest"]), f"{folder}/texts")
-    terms = store(revealing_terms(texts, min_contexts, min(generalise_at, remove_at), folder), f"{folder}/terms")
+    texts, n_texts = different_texts(docs.select(F.md5(text).alias("digest"), text.alias("text")), folder)
+    texts = texts.withColumn("base", base_spans(F.col("text")))
+    terms = store(revealing_terms(texts, n_texts, min_contexts, min(generalise_at, remove_at), folder), f"{folder}/terms")
     removed = F.col("disclosure") >= remove_at
-    marked = (texts.select("digest", F.explode("terms").alias("term")).join(terms, "term")
+    held = maybe_in(texts.select("digest", F.explode(_terms(F.col("text"), F.col("base"))).alias("term")), "term",
+                    store(bits_of(terms, "term"), f"{folder}/revealing")).where("maybe")
+    marked = (held.join(terms, "term")
               .groupBy("digest").agg(F.collect_list(F.when(removed, F.col("term"))).alias("removed"),
                                      F.collect_list(F.when(~removed, F.col("term"))).alias("generalised")))
     marked = store(marked, f"{folder}/marked")
-    rows = docs.select(F.struct("*").alias("row"), text.alias("text"))
-    joined = rows.join(marked, F.md5("text") == marked.digest, "left")
-    places = F.when(F.col("digest").isNotNull(), _places(F.col("text"), F.col("removed"), F.col("generalised")))
-    spans = F.concat(base_spans(F.col("text")), F.coalesce(places, F.array().cast(f"array<{SPAN}>")))
-    return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "spans"], spans.alias("spans"))
+    rows = docs.select(F.struct("*").alias("row"), text.alias("text"), F.md5(text).alias("digest"))
+    told = maybe_in(rows, "digest", store(bits_of(marked, "digest"), f"{folder}/holding"))
+    columns = [F.col("row")[c].alias(c) for c in docs.columns if c != "spans"]
+    places = _places(F.col("text"), F.col("base"), F.col("removed"), F.col("generalised"))
+    holding = (told.where("maybe").join(marked, "digest", "left").withColumn("base", base_spans(F.col("text")))
+               .select(*columns, F.when(F.col("removed").isNotNull(), F.concat("base", places)).otherwise(F.col("base")).alias("spans")))
+    return told.where("not maybe").select(*columns, base_spans(F.col("text")).alias("spans")).union(holding)
 
 
 def masked(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; removed terms leave nothing."""
 
-    def rebuilt(chars: Column, ordered: Column) -> Column:
-        def add(acc: Column, s: Column) -> Column:
-            label = F.when(s["kind"] == "removed", "").when(s["kind"] == "generalised", "[TERM]").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
-                            F.concat(acc["parts"], F.array(_cut(chars, acc["at"], s["start"]), F.when(s["start"] >= acc["at"], label).otherwise(""))).alias("parts"))
-        zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-        return F.aggregate(ordered, zero, add, lambda acc: F.concat(F.array_join(acc["parts"], ""), _cut(chars, acc["at"], F.size(chars))))
+    def label(at: Column, s: Column) -> Column:
+        kind = F.when(s["kind"] == "removed", "").when(s["kind"] == "generalised", "[TERM]").otherwise(F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
+        return F.when(s["start"] >= at, kind).otherwise("")
 
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    return F.when(F.size(spans) > 0, let(F.split(text, "", -1), lambda chars: let(by_start, lambda s: rebuilt(chars, s)))).otherwise(text)
+    return _rewritten(text, spans, label)
 
 
 def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
