@@ -110,8 +110,8 @@ def _spaced(text: Column, spans: Column) -> Column:
 
 
 def _terms(text: Column, spans: Column) -> Column:
-    """The different terms of ``text``, in lower case: what stands between spaces and holds a letter or digit."""
-    return F.filter(F.array_distinct(F.split(F.lower(_spaced(text, spans)), " ", -1)), lambda t: t.rlike(r"[\p{L}\p{N}]"))
+    """What stands between the spaces of ``text``, in lower case, each once."""
+    return F.array_distinct(F.split(F.lower(_spaced(text, spans)), " ", -1))
 
 
 def _entities(text: Column, spans: Column) -> Column:
@@ -147,37 +147,35 @@ def maybe_in(rows: DataFrame, key: str, bits: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce(F.getbit("bits", (bit % 64).cast("int")) == 1, F.lit(False)).alias("maybe"))
 
 
-def different_texts(rows: DataFrame, folder: str) -> tuple[DataFrame, int]:
-    """Each different text of ``rows`` (``digest``, ``text``) once, and their number.
+def different_texts(rows: DataFrame, folder: str) -> DataFrame:
+    """Each different text of ``rows`` (``digest``, ``text``) once.
 
     Only texts whose digest may stand in several rows are shuffled.
     """
     digests = store(rows.groupBy("digest").agg(F.count(F.lit(1)).alias("n")), f"{folder}/digests")
     told = maybe_in(rows, "digest", store(bits_of(digests.where("n > 1"), "digest"), f"{folder}/repeated"))
-    several = store(told.where("maybe").select("digest", "text").distinct(), f"{folder}/several")
-    return told.where("not maybe").select("digest", "text").union(several), digests.count()
+    return told.where("not maybe").select("digest", "text").union(told.where("maybe").select("digest", "text").distinct())
 
 
-def revealing_terms(texts: DataFrame, n_texts: int, min_contexts: int, threshold: float, folder: str) -> DataFrame:
+def revealing_terms(texts: DataFrame, min_contexts: int, threshold: float, folder: str) -> DataFrame:
     """``term`` and its highest ``disclosure`` of any entity, of the terms at or above ``threshold``.
 
-    ``texts`` holds each different text once: ``digest``, ``text`` and ``base``, its pattern matches.
+    ``texts`` holds each different text once: ``digest``, ``entities`` and ``terms``.
     Entities that stand in the same texts reveal the same terms, so one of them is
     measured for all; a list of thousands of addresses then costs no more than one.
     """
-    telling = store(texts.where(F.size("base") > 0).select("digest", _entities(F.col("text"), F.col("base")).alias("entities"),
-                                                           _terms(F.col("text"), F.col("base")).alias("terms")), f"{folder}/telling")
+    telling = texts.where(F.size("entities") > 0)
     named = telling.select("digest", F.explode("entities").alias("entity"))
     entities = (named.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"), F.bit_xor(F.xxhash64("digest")).alias("where"))
                 .where(F.col("n_entity") >= min_contexts).groupBy("n_entity", "where").agg(F.min("entity").alias("entity")))
     named = store(named.join(entities, "entity").select("digest", "entity", "n_entity"), f"{folder}/named")
     together = (telling.join(named, "digest").select("entity", "n_entity", F.explode("terms").alias("term"))
-                .groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
+                .where(F.col("term").rlike(r"[\p{L}\p{N}]")).groupBy("entity", "n_entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(F.col("n_both") >= min_contexts))
     together = store(together, f"{folder}/together")
     candidates = store(bits_of(together, "term"), f"{folder}/candidates")
-    counts = (maybe_in(texts.select(F.explode(_terms(F.col("text"), F.col("base"))).alias("term")), "term", candidates)
+    counts = (maybe_in(texts.select(F.explode("terms").alias("term")), "term", candidates)
               .where("maybe").groupBy("term").agg(F.count(F.lit(1)).alias("n_term")))
-    own = F.log(F.lit(float(n_texts + 1)) / F.col("n_entity"))  # information of the entity
+    own = F.log(F.lit(float(texts.count() + 1)) / F.col("n_entity"))  # information of the entity
     return (together.join(counts, "term")
             .select("term", ((own + F.log(F.col("n_both") / F.col("n_term"))) / own).alias("disclosure"))
             .groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= threshold))
@@ -196,16 +194,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     pattern matches and their parts are not.  A null text has no
     spans; texts are told apart by digest, so ids may be null or repeat.
 
-    Texts are read again in each pass rather than kept as lists of terms, and
-    only repeated texts and those with revealing terms are shuffled.
+    Only repeated texts and those that may hold revealing terms are shuffled.
     """
     folder = new_work_dir(docs.sparkSession, "privacy")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    texts, n_texts = different_texts(docs.select(F.md5(text).alias("digest"), text.alias("text")), folder)
+    texts = different_texts(docs.select(F.md5(text).alias("digest"), text.alias("text")), folder)
     texts = texts.withColumn("base", base_spans(F.col("text")))
-    terms = store(revealing_terms(texts, n_texts, min_contexts, min(generalise_at, remove_at), folder), f"{folder}/terms")
+    texts = store(texts.select("digest", _entities(F.col("text"), F.col("base")).alias("entities"),
+                               _terms(F.col("text"), F.col("base")).alias("terms")), f"{folder}/texts")
+    terms = store(revealing_terms(texts, min_contexts, min(generalise_at, remove_at), folder), f"{folder}/terms")
     removed = F.col("disclosure") >= remove_at
-    held = maybe_in(texts.select("digest", F.explode(_terms(F.col("text"), F.col("base"))).alias("term")), "term",
+    held = maybe_in(texts.select("digest", F.explode("terms").alias("term")), "term",
                     store(bits_of(terms, "term"), f"{folder}/revealing")).where("maybe")
     marked = (held.join(terms, "term")
               .groupBy("digest").agg(F.collect_list(F.when(removed, F.col("term"))).alias("removed"),
