@@ -8,30 +8,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from streamwright.functions.text import decode_utf8, split_words
 
-FIRST_SCHEMA = "msg_id string, attempts int, received_at timestamp, body binary"
-
-
 def start_first_deliveries(deliveries: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                            batch_seconds: int | None = None) -> StreamingQuery:
     """Pass each message id once, at its earliest delivery, to ``out_dir/epoch=<id>``.
 
-    Each micro-batch is reduced to one delivery per id (the smallest
-    ``received_at``, then ``attempts``), and ids that an earlier epoch wrote
-    are left out.  The written table is the memory, so this holds across
-    restarts, and a retried epoch replaces its own rows.
+    The earliest delivery has the smallest ``received_at``, then the fewest
+    ``attempts``; deliveries are expected in ``received_at`` order, in any
+    batches.  Spark's state store remembers each id with the time of the
+    micro-batch that brought it, so a micro-batch looks up only its own ids,
+    however long the stream runs, also after a restart.
     """
-    spark = deliveries.sparkSession
-    spark.sql("select 1").limit(0).select(*[F.lit(None).cast(kind).alias(name) for name, kind in (
-        field.split(" ") for field in FIRST_SCHEMA.split(", "))]).write.mode("ignore").parquet(f"{out_dir}/epoch=-1")
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        first = (batch.groupBy("msg_id").agg(F.min_by(F.struct("attempts", "received_at", "body"), F.struct("received_at", "attempts")).alias("first"))
-                 .select("msg_id", "first.*"))
-        seen = batch.sparkSession.read.parquet(out_dir).where(F.col("epoch") < int(epoch_id)).select("msg_id")
-        first.join(seen, "msg_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/epoch={int(epoch_id)}")
-
-    return _started(deliveries.select("msg_id", "attempts", "received_at", "body").writeStream.foreachBatch(write),
-                    checkpoint_dir, available_now, batch_seconds)
+    now = F.current_timestamp()  # one value within a micro-batch, kept when it is retried
+    first = (deliveries.withColumn("now", now).groupBy("msg_id")
+             .agg(F.min_by(F.struct("attempts", "received_at", "body"), F.struct("received_at", "attempts")).alias("first"),
+                  F.min("now").alias("since"))
+             .where(F.col("since") == now).select("msg_id", "first.*"))
+    return start_appending(first, out_dir, checkpoint_dir, "update", available_now, batch_seconds)
 
 
 def word_total_updates(deliveries: DataFrame) -> DataFrame:
