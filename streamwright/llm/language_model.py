@@ -264,6 +264,22 @@ def _counted(seen: Counter) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(seen), pa.binary()), pa.array(list(seen.values()), pa.int64())], ["word", "count"])
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The ``most`` most frequent words, ties by word.
+
+    A sort with a limit brings that many rows of every partition into one
+    task.  So the rarer words are left out first, by the number of words in
+    each eighth of a doubling of the count.
+    """
+    level = F.floor(8 * F.log2("count"))
+    least, words = 0, 0
+    for r in sorted(counts.groupBy(level.alias("level")).agg(F.count(F.lit(1)).alias("words")).collect(), reverse=True):
+        least, words = r.level, words + r.words
+        if words >= most:
+            break
+    return counts.where(level >= least).orderBy(F.desc("count"), "word").limit(most)
+
+
 def train(texts: DataFrame, words: Words, model: Model, counts: np.ndarray, tail: np.ndarray) -> Model:
     """Train on all ``texts`` (``text``, ``round``), a share of them in each round."""
     spark = texts.sparkSession
@@ -322,7 +338,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     learned = texts.where(~F.col("held_out"))
     counts = store(count_words(learned.select("text")), f"{folder}/counts")
     totals = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("tokens"), F.count(F.lit(1)).alias("words")).first()
-    top = (counts.where(F.octet_length("word") <= LONGEST_LISTED).orderBy(F.desc("count"), "word").limit(LISTED_WORDS)).toArrow()
+    top = most_frequent(counts.where(F.octet_length("word") <= LONGEST_LISTED), LISTED_WORDS).toArrow()
     listed, count = top.column("word").to_pylist(), top.column("count").to_numpy()
     told = min(MODEL_WORDS, len(listed))
 

@@ -22,32 +22,49 @@ from streamwright.session import new_work_dir
 
 TREES = 4
 LEAF_ROWS = 2048
-SAMPLE_ROWS = 20_000  # vectors that place the splits; all vectors are indexed
+SAMPLE_ROWS = 20_000  # vectors that place the first splits; all vectors are indexed
 SAMPLE_PER_NODE = 16
+SAMPLE_PER_LATER_NODE = 256
 SPILL = 1.0  # half-width of the overlap, in spreads of the projected distance of a linked pair
 BLOCK_ROWS = 2048
 
 
 class Forest:
-    """Directions and split points; one direction per tree and level."""
+    """Directions and split points; one direction per tree and level.
+
+    ``sample`` places the splits of as many levels as it has vectors for, up
+    to ``wanted``; :func:`split_further` adds the others.
+    """
 
     def __init__(self, sample: np.ndarray, rows: int, threshold: float, seed: int = 7):
         width = sample.shape[1]
         most = math.log2(max(1, len(sample) / SAMPLE_PER_NODE))
-        self.depth = max(0, min(math.ceil(math.log2(max(1, rows / LEAF_ROWS))), int(most)))
+        self.wanted = max(0, math.ceil(math.log2(max(1, rows / LEAF_ROWS))))
+        self.depth = 0
         random = np.random.default_rng(seed)
-        self.directions = random.normal(size=(TREES, self.depth, width))
+        self.directions = random.normal(size=(TREES, self.wanted, width))
         self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
         self.spill = SPILL * math.sqrt(max(0.0, 2 - 2 * threshold) / width)
-        self.splits = np.zeros((TREES, 1 << self.depth))
+        self.splits = np.zeros((TREES, 1))
+        while self.depth < min(self.wanted, int(most)):
+            splits = np.zeros((TREES, 1 << self.depth))
+            for tree, (node, at) in enumerate(self.next_level(sample)):
+                for n in np.unique(node):
+                    splits[tree, n] = np.median(at[node == n])
+            self.add_level(splits)
+
+    def next_level(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per tree: the leaf of each vector, without overlap, and its place along the next direction."""
         for tree in range(TREES):
-            node = np.ones(len(sample), np.int64)
+            node = np.ones(len(vectors), np.int64)
             for level in range(self.depth):
-                at = sample @ self.directions[tree, level]
-                for n in range(1 << level, 2 << level):
-                    if (here := node == n).any():
-                        self.splits[tree, n] = np.median(at[here])
-                node = 2 * node + (at >= self.splits[tree, node])
+                node = 2 * node + (vectors @ self.directions[tree, level] >= self.splits[tree, node])
+            yield node - (1 << self.depth), vectors @ self.directions[tree, self.depth]
+
+    def add_level(self, splits: np.ndarray) -> None:
+        """Split each leaf of each tree at its value in ``splits``."""
+        self.splits = np.concatenate([self.splits, splits], axis=1)
+        self.depth += 1
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All (row, leaf) pairs of ``vectors``, ordered by row; leaves are numbered over all trees."""
@@ -65,6 +82,28 @@ class Forest:
         return row[order], leaf[order]
 
 
+def split_further(forest: Forest, nodes: DataFrame, width: int, rows: int) -> None:
+    """Split the leaves of ``forest`` until they are small, each time with a new sample of ``nodes``.
+
+    Spark finds the medians; only these, one per leaf, come to the driver.
+    """
+    while forest.depth < forest.wanted:
+        share = SAMPLE_PER_LATER_NODE * (1 << forest.depth) / rows
+        sample = nodes.where((F.size("v") == width) & (F.pmod(F.xxhash64("key", F.lit(forest.depth)), F.lit(1 << 30)) < share * (1 << 30)))
+
+        def project(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in parts:
+                for tree, (leaf, at) in enumerate(forest.next_level(unit_rows(part.column(0), width))):
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(leaf), tree)), pa.array(leaf), pa.array(at)], ["tree", "leaf", "at"])
+
+        medians = (sample.select("v").mapInArrow(project, "tree long, leaf long, at double")
+                   .groupBy("tree", "leaf").agg(F.percentile_approx("at", 0.5).alias("median")).toArrow())
+        splits = np.zeros((TREES, 1 << forest.depth))
+        tree, leaf, median = (c.to_numpy() for c in medians.columns)
+        splits[tree, leaf] = median
+        forest.add_level(splits)
+
+
 def unit_rows(column: pa.ListArray, width: int) -> np.ndarray:
     values = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
     values = values / np.abs(values).max(axis=1, keepdims=True)  # squares stay in range
@@ -117,6 +156,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98, id_col: str = "
     width = common.n if common else 1
     sample = nodes.where(F.size("v") == width).orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("v").toArrow()
     forest = Forest(unit_rows(sample.column("v").combine_chunks(), width), count, threshold)
+    split_further(forest, nodes, width, count)
 
     def place(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:

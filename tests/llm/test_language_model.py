@@ -67,3 +67,21 @@ def test_nothing_to_learn_from_and_empty_table(spark):
     only = lm.score_documents(docs, held_out=lambda c: c.isNotNull()).collect()
     assert all((r.train_tokens, r.n_known, r.base_score) == (0, 0, 0.0) and r.score < 0 for r in only)
     assert lm.score_documents(docs.limit(0)).count() == 0
+
+
+def test_most_frequent_words(spark):
+    rows = [(f"w{i:03}".encode(), 1 + i * i % 97) for i in range(300)]
+    counts = spark.createDataFrame(rows, "word binary, count long")
+    for most in (1, 50, 299, 400):
+        got = [(bytes(r.word), r["count"]) for r in lm.most_frequent(counts, most).collect()]
+        assert got == sorted(rows, key=lambda r: (-r[1], r[0]))[:most]
+    assert lm.most_frequent(counts.limit(0), 5).count() == 0
+
+
+def test_probabilities_of_the_next_word_add_up_to_one():
+    model = lm.Model(np.arange(150, 0, -1.0), np.ones(lm.TAIL_CLASSES))
+    model = lm.Model(np.arange(150, 0, -1.0), np.ones(lm.TAIL_CLASSES),
+                     (model.flat + np.random.default_rng(1).normal(size=model.flat.shape) * 0.1).astype(np.float32))
+    before = np.array([3, 170, 20])
+    after = model.score([np.r_[before, word] for word in range(150 + lm.TAIL_CLASSES)]) - model.score([before])
+    assert math.isclose(np.exp(after).sum(), 1, rel_tol=1e-4)

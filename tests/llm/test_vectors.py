@@ -61,3 +61,29 @@ def test_empty_table_and_null_ids(spark):
     table = spark.createDataFrame([(None, [1.0, 0.0], 1), (4, [1.0, 0.0], 1), (4, [1.0, 0.0], 1)], "vec_id long, embedding array<float>, label int")
     assert sorted(str((r.n_links, r.component_id)) for r in vectors.near_duplicates(table).collect()) == ["(0, None)", "(1, 4)", "(1, 4)"]
     assert vectors.near_duplicates(table.limit(0)).count() == 0
+
+
+def test_leaves_stay_small_when_the_first_sample_runs_out(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "LEAF_ROWS", 32)
+    monkeypatch.setattr(vectors, "SAMPLE_ROWS", 64)  # enough for two levels
+    made = np.random.default_rng(3).normal(size=(4000, 16))
+    made[2000:] = made[:2000] + np.random.default_rng(4).normal(size=(2000, 16)) * 0.08
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(made)], "key long, v array<double>")
+    unit = made / np.linalg.norm(made, axis=1, keepdims=True)
+    forest = vectors.Forest(unit[:64], len(made), 0.98)
+    assert (forest.depth, forest.wanted) == (2, 7)
+    vectors.split_further(forest, table, 16, len(made))
+    assert forest.depth == 7
+    for leaf, _ in zip((np.bincount(n) for n, _ in _placed(forest, unit)), range(vectors.TREES)):
+        assert leaf.max() <= 4 * 32
+
+    rows = table.selectExpr("key vec_id", "v embedding", "1 label")
+    found = sum(r.n_links for r in vectors.near_duplicates(rows).collect())
+    there = int((unit @ unit.T >= 0.98).sum()) - len(unit)
+    assert there > 2000 and 0.95 * there <= found <= there
+
+
+def _placed(forest, unit):
+    """Leaves of all levels but the last, which :meth:`next_level` needs a direction for."""
+    forest.depth -= 1
+    return forest.next_level(unit)
