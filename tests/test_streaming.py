@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
@@ -158,6 +160,18 @@ def test_stream_word_count_survives_restarts(spark, odd_tables, tmp_path):
     assert lines == sorted(words.word_count_lines(batch).collect())
 
 
+def test_word_count_writes_one_file_per_minute_and_micro_batch(spark, tmp_path):
+    out, late = str(tmp_path / "out"), dt.datetime(2026, 3, 2, 8, 30, 10, tzinfo=dt.timezone.utc)
+    write = word_count.word_count_batch_writer(out, preview=False)
+    deliveries_of = lambda *rows: spark.createDataFrame([(text.encode(), late + dt.timedelta(minutes=m)) for text, m in rows],
+                                                        "body binary, received_at timestamp").repartition(4)
+    write(deliveries_of(*[(f"word {i % 40}", i % 3) for i in range(300)]), 0)
+    write(deliveries_of(("   ", 0)), 1)  # a batch without words
+    write(deliveries_of(("word", 1)), 2)
+    assert len(list((tmp_path / "out" / "partials").rglob("*.parquet"))) == 4
+    assert word_count.read_counts(spark, out).where("word = 'word'").orderBy("batch_start").agg(F.collect_list("count")).first()[0] == [100, 101, 100]
+
+
 def test_stream_dedup_keeps_first_delivery(spark, odd_tables, tmp_path):
     paths = _land_delivery_batches(spark, odd_tables, str(tmp_path / "landing"))
     watched, out, ckpt = str(tmp_path / "watched"), str(tmp_path / "out"), str(tmp_path / "ckpt")
