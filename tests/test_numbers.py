@@ -7,8 +7,10 @@ import random
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from streamwright.functions.numbers import format_double, parse_values, split_fields
+from streamwright.functions.numbers import (count_values, format_double, join_doubles, non_empty_fields, parse_every_field,
+                                            parse_number, parse_values, split_fields)
 from streamwright.operators import fields
 
 
@@ -60,3 +62,19 @@ def test_shortest_decimals(spark):
     digits = lambda text: len(text.lower().split("e")[0].replace("-", "").replace(".", "").strip("0"))
     assert [r for r in rows if float(r.text) != r.x or digits(r.text) > digits(repr(r.x))] == []
     assert rows[0].text == "2.0E23"
+
+
+def test_whole_records_parse_as_their_fields_do(spark):
+    draw = random.Random(3)
+    values = ["", ";;", "1;2.5", ";1;;", "NaN;1", " 1;2", "1d;2f", "0x1p3;inf", "1e400;-0;.5;5.;.;e5;+;1.e3"]
+    values += [";".join("".join(draw.choices("019.eE+-", k=draw.randrange(6))) for _ in range(4)) for _ in range(2000)]
+    one_by_one = F.transform(non_empty_fields("v"), parse_number)
+    wrong = (~parse_values("v").eqNullSafe(one_by_one) | (count_values("v") != F.size(one_by_one))
+             | ~parse_every_field("v").eqNullSafe(F.transform(F.split("v", ";"), parse_number)))
+    assert spark.createDataFrame([(v,) for v in values], "v string").where(wrong).collect() == []
+
+
+def test_joined_doubles(spark):
+    rows = [(1.5, -0.0, 2e23), (12.0, 3.0, 1e7), (float("nan"), float("-inf"), 0.1 + 0.2)]
+    got = spark.createDataFrame(rows, "a double, b double, c double").select(join_doubles([F.col(c) for c in "abc"])).collect()
+    assert [r[0] for r in got] == ["1.5;0.0;2.0E23", "12.0;3.0;1.0E7", "NaN;-Infinity;0.30000000000000004"]
