@@ -10,8 +10,9 @@ group of a series, when shorter than ``width``, is pending and emits nothing.
 
 Distributed plan (no series is ever gathered into one task):
 
-1. Collapse repeated record identities, skip tombstones, parse each record's
-   values into an array (one narrow stage after the de-duplication shuffle).
+1. Skip tombstones, parse each record's values into an array and bring the
+   records of one series and chunk (see 2) together.  This one shuffle serves
+   the removal of repeated record identities, the prefix sum and its join.
 2. Give every record the ordinal of its first value inside its series with a
    two-level prefix sum: records are grouped into chunks of
    ``chunk_offsets`` consecutive offsets of one Kafka partition; a window
@@ -28,14 +29,14 @@ Distributed plan (no series is ever gathered into one task):
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamwright.functions.numbers import parse_values
+from streamwright.functions.numbers import count_values, parse_values
 from streamwright.functions.text import decode_utf8
-from streamwright.sources.kafka import live_records
 
 LAG = 12
 WIDTH = LAG + 2
@@ -45,6 +46,8 @@ CHUNK_OFFSETS = 1 << 16
 
 SERIES = "series"
 _ORDER = ["topic", "partition", "chunk"]
+# The series as text that is never null, so that plain joins and groupings share one shuffle.
+SERIES_KEY = "series_key"
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -55,26 +58,33 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def series_key(series: Column) -> Column:
+    return F.coalesce(F.concat(F.lit("="), series), F.lit(""))
+
+
 def parsed_records(records: DataFrame, series: Column | None = None,
-                   chunk_offsets: int = CHUNK_OFFSETS, distinct_identities: bool = False) -> DataFrame:
+                   chunk_offsets: int = CHUNK_OFFSETS, distinct_identities: bool = False,
+                   count: Callable[[Column], Column] | None = None) -> DataFrame:
     """Distinct live records with ``series``, ``chunk`` and their parsed ``vals``.
 
     ``series`` defaults to the key decoded as UTF-8 (null keys form one
     series).  Non-empty fields that are not numbers are null in their slot.
     ``chunk`` numbers runs of ``chunk_offsets`` consecutive offsets of a Kafka
     partition; it bounds the rows of one window partition in the prefix sum.
+    ``n`` is the number of ``vals``, or what ``count`` gives for them.
     ``distinct_identities=True`` skips the de-duplication shuffle for input
     that holds each record once (a read of the topic itself, not a dump).
     """
     series = decode_utf8("key") if series is None else series
-    vals = parse_values(decode_utf8("value"))
+    text = decode_utf8("value")
     chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
-    live = (records.where(F.col("value").isNotNull()) if distinct_identities
-            else live_records(records))
-    return (live
-            .select(series.alias(SERIES), "topic", "partition", chunk.alias("chunk"), "offset",
-                    vals.alias("vals"))
-            .withColumn("n", F.size("vals")))
+    recs = records.where(F.col("value").isNotNull()).select(
+        series_key(series).alias(SERIES_KEY), "topic", "partition", chunk.alias("chunk"), "offset",
+        parse_values(text).alias("vals"), (count(parse_values(text)) if count else count_values(text)).alias("n"))
+    if not distinct_identities:  # copies of a record are equal, so they share its series
+        keys = [SERIES_KEY, *_ORDER]
+        recs = recs.repartition(*keys).dropDuplicates([*keys, "offset"])
+    return recs.withColumn(SERIES, F.when(F.col(SERIES_KEY) != "", F.substr(SERIES_KEY, F.lit(2))))
 
 
 def with_start_ordinals(recs: DataFrame) -> DataFrame:
@@ -83,16 +93,16 @@ def with_start_ordinals(recs: DataFrame) -> DataFrame:
     Two-level prefix sum over (topic, partition, offset) order; see the module
     docstring.  ``recs`` carries ``chunk`` from :func:`parsed_records`.
     """
-    local = Window.partitionBy(SERIES, *_ORDER).orderBy("offset") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    recs = recs.withColumn("local_start", F.coalesce(F.sum("n").over(local), F.lit(0)))
-    chunk_totals = recs.groupBy(SERIES, *_ORDER).agg(F.sum("n").alias("chunk_n"))
-    before = Window.partitionBy(SERIES).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
-    chunk_starts = chunk_totals.select(
-        SERIES, *_ORDER, F.coalesce(F.sum("chunk_n").over(before), F.lit(0)).alias("chunk_start"))
-    joined = _null_safe_join(recs, chunk_starts, [SERIES, *_ORDER])
-    return joined.withColumn("start", (F.col("chunk_start") + F.col("local_start")).cast("long")) \
-        .drop("chunk_start", "local_start")
+    if SERIES_KEY not in recs.columns:
+        recs = recs.withColumn(SERIES_KEY, series_key(F.col(SERIES)))
+    keys = [SERIES_KEY, *_ORDER]
+    local = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(SERIES_KEY).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    chunk_starts = recs.groupBy(*keys).agg(F.sum("n").alias("chunk_n")).select(
+        *keys, F.coalesce(F.sum("chunk_n").over(before), F.lit(0)).alias("chunk_start"))
+    return (recs.withColumn("local_start", F.coalesce(F.sum("n").over(local), F.lit(0))).join(chunk_starts, keys)
+            .withColumn("start", (F.col("chunk_start") + F.col("local_start")).cast("long"))
+            .drop("chunk_start", "local_start", SERIES_KEY))
 
 
 def frame_groups(recs: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -15,6 +15,8 @@ from streamwright.operators.framing import (CHUNK_OFFSETS, LAG, SERIES, parsed_r
                                             with_start_ordinals)
 
 EARLIEST_TIME = 1e9  # epoch seconds; flows stay far below
+# So many segments of a series stay together: neighbours report the same moments, which are then counted before they are shuffled.
+BLOCK_SEGMENTS = 256
 
 
 def _is_time(value: Column) -> Column:
@@ -31,7 +33,8 @@ def segments(records: DataFrame, lag: int = LAG, chunk_offsets: int = CHUNK_OFFS
     """
     width = lag + 2
     ends = F.array_compact(F.transform("vals", lambda x, i: F.when(_is_time(x), i + 1)))
-    recs = parsed_records(records, chunk_offsets=chunk_offsets).withColumn("ends", ends).withColumn("n", F.size("ends"))
+    times = lambda vals: F.size(F.filter(vals, _is_time))
+    recs = parsed_records(records, chunk_offsets=chunk_offsets, count=times).withColumn("ends", ends)
     edges = F.concat(F.array(F.lit(0)), "ends", F.array(F.size("vals")))
     pieces = (with_start_ordinals(recs).withColumn("edges", edges)
               .select(SERIES, "topic", "partition", "offset", "vals", "edges", "start", "n",
@@ -39,11 +42,12 @@ def segments(records: DataFrame, lag: int = LAG, chunk_offsets: int = CHUNK_OFFS
               .select(SERIES, (F.col("start") + F.col("k")).alias("segment_no"), (F.col("k") < F.col("n")).alias("ended"),
                       F.struct("topic", "partition", "offset").alias("at"),
                       F.expr("slice(vals, edges[k] + 1, edges[k + 1] - edges[k])").alias("piece"))
-              .where(F.size("piece") > 0))
-    whole = Window.partitionBy(SERIES, "segment_no")
+              .where(F.size("piece") > 0)
+              .withColumn("block", F.floor(F.col("segment_no") / BLOCK_SEGMENTS)).repartition(SERIES, "block"))
+    whole = Window.partitionBy(SERIES, "block", "segment_no")
     sized = pieces.withColumn("size", F.sum(F.size("piece")).over(whole))
     stitched = F.sort_array(F.collect_list(F.when(F.col("size") == width, F.struct("at", "piece"))))
-    return (sized.groupBy(SERIES, "segment_no", "size")
+    return (sized.groupBy(SERIES, "block", "segment_no", "size")
             .agg(stitched.alias("pieces"), F.max("at").alias("at"), F.max("ended").alias("ended"),
                  F.sum(F.size("piece") - F.size(F.array_compact("piece"))).alias("bad_fields"))
             .where("ended")

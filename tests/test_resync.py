@@ -9,12 +9,14 @@ from fractions import Fraction
 import brute
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from support import norm
 
-from streamwright.operators import resync
+from streamwright.operators import framing, resync
 from streamwright.operators.models import load_models
 from streamwright.operators.scoring import score_frames
 from streamwright.plans import flow_jobs, word_jobs
+from streamwright.sources.tables import read_table
 
 T0 = 1_772_410_440.0
 
@@ -128,3 +130,12 @@ def test_trending_words(spark, tables):
             expected[minute, rank] = (word, words[word], pytest.approx(float(-fall), abs=1e-12))
     rows = word_jobs.trending_words(spark, tables).selectExpr("unix_seconds(minute_start) div 60 as minute", "*").collect()
     assert {(r.minute, r["rank"]): (r.word, r["count"], r.rise) for r in rows} == expected
+
+
+def test_neighbours_share_a_shuffle(spark, tables):
+    """Records of a series and chunk lie in one partition, and so do neighbouring segments."""
+    records = read_table(spark, tables, "flow_records").repartition(5)
+    split = lambda rows, *keys: (rows.withColumn("place", F.spark_partition_id()).groupBy(*keys)
+                                 .agg(F.count_distinct("place").alias("places")).where("places > 1").count())
+    assert split(framing.parsed_records(records), "series", "topic", "partition", "chunk") == 0
+    assert split(resync.segments(records), "series", F.floor(F.col("segment_no") / resync.BLOCK_SEGMENTS)) == 0
