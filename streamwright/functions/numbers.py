@@ -91,7 +91,10 @@ def parse_values(value) -> Column:
 
 def count_values(value) -> Column:
     """How many numbers :func:`parse_values` gives, without parsing them."""
-    return F.size(F.array_remove(F.split(as_col(value), ";"), ""))
+    v, mark = as_col(value), F.lit(";")
+    no_empty_field = ~F.startswith(v, mark) & ~F.endswith(v, mark) & ~F.contains(v, F.lit(";;")) & (v != "")
+    return (F.when(no_empty_field, F.length(v) - F.length(F.replace(v, mark, F.lit(""))) + 1)
+            .otherwise(F.size(F.array_remove(F.split(v, ";"), ""))))
 
 
 def parse_every_field(value) -> Column:

@@ -10,9 +10,10 @@ group of a series, when shorter than ``width``, is pending and emits nothing.
 
 Distributed plan (no series is ever gathered into one task):
 
-1. Skip tombstones, parse each record's values into an array and bring the
-   records of one series and chunk (see 2) together.  This one shuffle serves
-   the removal of repeated record identities, the prefix sum and its join.
+1. Skip tombstones, count each record's values and bring the records of one
+   series and chunk (see 2) together, still as text, which is shorter than the
+   numbers.  This one shuffle and its sort serve the removal of repeated record
+   identities, the prefix sum and its join; the values are parsed after it.
 2. Give every record the ordinal of its first value inside its series with a
    two-level prefix sum: records are grouped into chunks of
    ``chunk_offsets`` consecutive offsets of one Kafka partition; a window
@@ -21,10 +22,11 @@ Distributed plan (no series is ever gathered into one task):
    bounded number of records whatever the skew between series, and the
    per-chunk table is small enough for adaptive execution to broadcast it
    when its measured size allows.
-3. Each record emits one slice per frame it overlaps; one hash aggregation
-   on (series, frame number) stitches at most ``width`` slices per frame.
-   Records holding whole frames emit one slice per frame, so the shuffle
-   moves about one row per frame, never one row per value.
+3. Each record emits one row per frame it overlaps; one hash aggregation on
+   (series, frame number) fills the ``width`` slots of each frame.  The slots
+   are plain numbers, not lists, so nothing is sorted.  Records holding whole
+   frames emit one row per frame, so the shuffle moves about one row per frame,
+   never one row per value.
 """
 
 from __future__ import annotations
@@ -48,6 +50,8 @@ SERIES = "series"
 _ORDER = ["topic", "partition", "chunk"]
 # The series as text that is never null, so that plain joins and groupings share one shuffle.
 SERIES_KEY = "series_key"
+# Below every offset: what stands before the first record of a chunk.
+_NO_OFFSET = -(1 << 63)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -79,12 +83,16 @@ def parsed_records(records: DataFrame, series: Column | None = None,
     text = decode_utf8("value")
     chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
     recs = records.where(F.col("value").isNotNull()).select(
-        series_key(series).alias(SERIES_KEY), "topic", "partition", chunk.alias("chunk"), "offset",
-        parse_values(text).alias("vals"), (count(parse_values(text)) if count else count_values(text)).alias("n"))
+        series_key(series).alias(SERIES_KEY), "topic", "partition", chunk.alias("chunk"), "offset", "value",
+        *([] if count else [count_values(text).alias("n")]))
     if not distinct_identities:  # copies of a record are equal, so they share its series
         keys = [SERIES_KEY, *_ORDER]
-        recs = recs.repartition(*keys).dropDuplicates([*keys, "offset"])
-    return recs.withColumn(SERIES, F.when(F.col(SERIES_KEY) != "", F.substr(SERIES_KEY, F.lit(2))))
+        previous = F.lag("offset", 1, _NO_OFFSET).over(Window.partitionBy(*keys).orderBy("offset"))
+        recs = (recs.repartition(*keys).withColumn("previous", previous)
+                .where(~F.col("previous").eqNullSafe(F.col("offset"))).drop("previous"))
+    return recs.select(SERIES_KEY, *_ORDER, "offset", parse_values(text).alias("vals"),
+                       count(parse_values(text)).alias("n") if count else "n",
+                       F.when(F.col(SERIES_KEY) != "", F.substr(SERIES_KEY, F.lit(2))).alias(SERIES))
 
 
 def with_start_ordinals(recs: DataFrame) -> DataFrame:
@@ -95,6 +103,8 @@ def with_start_ordinals(recs: DataFrame) -> DataFrame:
     """
     if SERIES_KEY not in recs.columns:
         recs = recs.withColumn(SERIES_KEY, series_key(F.col(SERIES)))
+    # Said for both sides of the join below, so that they can share one shuffle.
+    recs = recs.where("topic is not null and partition is not null and chunk is not null")
     keys = [SERIES_KEY, *_ORDER]
     local = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(SERIES_KEY).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
@@ -109,11 +119,10 @@ def frame_groups(recs: DataFrame, width: int = WIDTH) -> DataFrame:
     """All groups of ``width`` values per series, complete or pending.
 
     Input: records with ``series, topic, partition, offset, vals, n, start``.
-    Each record emits one piece per frame it overlaps: the contiguous slice
-    of its values that falls in that frame.  One hash aggregation on
-    (series, frame number) stitches the pieces (at most ``width`` per frame)
-    in slot order.  A record holding whole frames emits one piece per frame,
-    so the shuffle moves about one row per frame, not one per value.
+    Each record emits one row per frame it overlaps, and one hash aggregation
+    on (series, frame number) takes every slot's value from the one record
+    that holds it.  A record holding whole frames emits one row per frame, so
+    the shuffle moves about one row per frame, not one per value.
 
     Output columns: ``series, frame_no, size`` (values present, ``width`` for
     a complete group), ``bad_fields`` (null slots), ``vals`` (the values in
@@ -125,26 +134,22 @@ def frame_groups(recs: DataFrame, width: int = WIDTH) -> DataFrame:
     first = F.floor(s / w)
     last = F.floor((s + n - 1) / w)
     frames = F.when(n > 0, F.sequence(first, last)).otherwise(F.array().cast("array<bigint>"))
-    lo = F.greatest(s, F.col("frame_no") * w)
-    hi = F.least(s + n, (F.col("frame_no") + 1) * w)
-    pieces = (recs.select(SERIES, "partition", "offset", "vals", "start", "n",
-                          F.explode(frames).alias("frame_no"))
-              .select(SERIES, F.col("frame_no").cast("long").alias("frame_no"),
-                      (lo - F.col("frame_no") * w).cast("int").alias("slot"),
-                      F.slice("vals", (lo - s + 1).cast("int"), (hi - lo).cast("int")).alias("piece"),
-                      "partition", "offset"))
-    grouped = (pieces.groupBy(SERIES, "frame_no")
-               .agg(F.sort_array(F.collect_list(F.struct("slot", "piece"))).alias("pieces"),
-                    F.max_by(F.struct("partition", "offset"), "slot").alias("end")))
-    vals = F.flatten(F.transform("pieces", lambda p: p["piece"]))
-    return (grouped.select(SERIES, "frame_no", vals.alias("vals"),
-                           F.col("end.partition").alias("end_partition"),
-                           F.col("end.offset").alias("end_offset"))
-            .select(SERIES, "frame_no", F.size("vals").alias("size"),
-                    (F.size("vals") - F.size(F.array_compact("vals"))).alias("bad_fields"),
-                    "vals",
-                    F.when(F.size("vals") == int(width), F.col("end_partition")).alias("partition"),
-                    F.when(F.size("vals") == int(width), F.col("end_offset")).alias("offset")))
+    # ``at`` is the place of the frame's first slot in the record, negative when an earlier record holds it.
+    pieces = (recs.select(SERIES, "partition", "offset", "vals", "start", "n", F.explode(frames).alias("frame_no"))
+              .select(SERIES, F.col("frame_no").cast("long").alias("frame_no"), "partition", "offset", "vals", "n",
+                      (F.col("frame_no") * w - s).cast("int").alias("at")))
+    at, end = F.col("at"), F.col("at") + w
+    slots = [f"slot_{i}" for i in range(width)]
+    present = F.least(end, n) - F.greatest(at, F.lit(0))
+    grouped = pieces.groupBy(SERIES, "frame_no").agg(
+        *[F.max(F.get("vals", at + i)).alias(slot) for i, slot in enumerate(slots)],
+        F.sum(present).cast("int").alias("size"),
+        F.max(F.when(end <= n, F.col("partition"))).alias("partition"),
+        F.max(F.when(end <= n, F.col("offset"))).alias("offset"))
+    vals = F.when(F.col("size") == w, F.array(*slots)).otherwise(F.slice(F.array(*slots), F.lit(1), F.col("size")))
+    numbers = reduce(lambda a, b: a + b, [F.col(slot).isNotNull().cast("int") for slot in slots])
+    return grouped.select(SERIES, "frame_no", "size", (F.col("size") - numbers).alias("bad_fields"), vals.alias("vals"),
+                          "partition", "offset")
 
 
 def frame_columns(groups: DataFrame, lag: int = LAG) -> DataFrame:
