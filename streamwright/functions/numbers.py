@@ -20,7 +20,8 @@ _TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 # The accepted number forms after trimming.
 NUMBER_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 # Records of these characters only, nearly all, hold no form that Spark's cast reads differently.
-_PLAIN_PATTERN = r"\A[0-9.;eE+-]*+\z"
+# Every character is named, as Java looks single ones up in a table and tests ranges one by one.
+_PLAIN_PATTERN = r"\A[0123456789.;eE+-]*\z"
 
 
 def split_fields(value) -> Column:
@@ -93,7 +94,7 @@ def count_values(value) -> Column:
     """How many numbers :func:`parse_values` gives, without parsing them."""
     v, mark = as_col(value), F.lit(";")
     no_empty_field = ~F.startswith(v, mark) & ~F.endswith(v, mark) & ~F.contains(v, F.lit(";;")) & (v != "")
-    return (F.when(no_empty_field, F.length(v) - F.length(F.replace(v, mark, F.lit(""))) + 1)
+    return (F.when(no_empty_field, F.octet_length(v) - F.octet_length(F.replace(v, mark, F.lit(""))) + 1)
             .otherwise(F.size(F.array_remove(F.split(v, ";"), ""))))
 
 

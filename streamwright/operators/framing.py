@@ -66,6 +66,12 @@ def series_key(series: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), series), F.lit(""))
 
 
+def _values_before() -> Column:
+    """The number of values before a record in its chunk."""
+    chunk = Window.partitionBy(SERIES_KEY, *_ORDER).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum("n").over(chunk), F.lit(0)).cast("long")
+
+
 def parsed_records(records: DataFrame, series: Column | None = None,
                    chunk_offsets: int = CHUNK_OFFSETS, distinct_identities: bool = False,
                    count: Callable[[Column], Column] | None = None) -> DataFrame:
@@ -75,7 +81,9 @@ def parsed_records(records: DataFrame, series: Column | None = None,
     series).  Non-empty fields that are not numbers are null in their slot.
     ``chunk`` numbers runs of ``chunk_offsets`` consecutive offsets of a Kafka
     partition; it bounds the rows of one window partition in the prefix sum.
-    ``n`` is the number of ``vals``, or what ``count`` gives for them.
+    ``n`` is the number of ``vals``, or what ``count`` gives for them, and
+    ``inside`` the sum of ``n`` over the records before it in its chunk, taken
+    while the values are still text.
     ``distinct_identities=True`` skips the de-duplication shuffle for input
     that holds each record once (a read of the topic itself, not a dump).
     """
@@ -83,15 +91,17 @@ def parsed_records(records: DataFrame, series: Column | None = None,
     text = decode_utf8("value")
     chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
     recs = records.where(F.col("value").isNotNull()).select(
-        series_key(series).alias(SERIES_KEY), "topic", "partition", chunk.alias("chunk"), "offset", "value",
-        *([] if count else [count_values(text).alias("n")]))
+        series_key(series).alias(SERIES_KEY), "topic", "partition", chunk.alias("chunk"), "offset", "value")
     if not distinct_identities:  # copies of a record are equal, so they share its series
         keys = [SERIES_KEY, *_ORDER]
         previous = F.lag("offset", 1, _NO_OFFSET).over(Window.partitionBy(*keys).orderBy("offset"))
         recs = (recs.repartition(*keys).withColumn("previous", previous)
                 .where(~F.col("previous").eqNullSafe(F.col("offset"))).drop("previous"))
-    return recs.select(SERIES_KEY, *_ORDER, "offset", parse_values(text).alias("vals"),
-                       count(parse_values(text)).alias("n") if count else "n",
+    # Counted after the shuffle: both sides of the join in with_start_ordinals then read the same one.
+    counted = ([parse_values(text).alias("vals"), count(parse_values(text)).alias("n")] if count
+               else ["value", count_values(F.col("value").cast("string")).alias("n")])
+    recs = recs.select(SERIES_KEY, *_ORDER, "offset", *counted).withColumn("inside", _values_before())
+    return recs.select(SERIES_KEY, *_ORDER, "offset", "vals" if count else parse_values(text).alias("vals"), "n", "inside",
                        F.when(F.col(SERIES_KEY) != "", F.substr(SERIES_KEY, F.lit(2))).alias(SERIES))
 
 
@@ -103,16 +113,17 @@ def with_start_ordinals(recs: DataFrame) -> DataFrame:
     """
     if SERIES_KEY not in recs.columns:
         recs = recs.withColumn(SERIES_KEY, series_key(F.col(SERIES)))
+    if "inside" not in recs.columns:
+        recs = recs.withColumn("inside", _values_before())
     # Said for both sides of the join below, so that they can share one shuffle.
     recs = recs.where("topic is not null and partition is not null and chunk is not null")
     keys = [SERIES_KEY, *_ORDER]
-    local = Window.partitionBy(*keys).orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(SERIES_KEY).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     chunk_starts = recs.groupBy(*keys).agg(F.sum("n").alias("chunk_n")).select(
         *keys, F.coalesce(F.sum("chunk_n").over(before), F.lit(0)).alias("chunk_start"))
-    return (recs.withColumn("local_start", F.coalesce(F.sum("n").over(local), F.lit(0))).join(chunk_starts, keys)
-            .withColumn("start", (F.col("chunk_start") + F.col("local_start")).cast("long"))
-            .drop("chunk_start", "local_start", SERIES_KEY))
+    return (recs.join(chunk_starts, keys)
+            .withColumn("start", (F.col("chunk_start") + F.col("inside")).cast("long"))
+            .drop("chunk_start", "inside", SERIES_KEY))
 
 
 def frame_groups(recs: DataFrame, width: int = WIDTH) -> DataFrame:

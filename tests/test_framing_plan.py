@@ -19,3 +19,17 @@ def test_frames_are_filled_by_hash_aggregation(spark, capsys):
     groups.explain()
     plan = capsys.readouterr().out
     assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_records_move_once_to_be_numbered(spark, capsys, tmp_path):
+    # Made-up records of one detector.
+    rows = [(b"d", b"1;2;3", "t", 0, offset) for offset in range(5)]
+    spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long").write.parquet(f"{tmp_path}/records")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with_start_ordinals(parsed_records(spark.read.parquet(f"{tmp_path}/records"))).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
