@@ -88,7 +88,7 @@ def parsed_records(records: DataFrame, series: Column | None = None,
     that holds each record once (a read of the topic itself, not a dump).
     """
     series = decode_utf8("key") if series is None else series
-    text = decode_utf8("value")
+    text = F.col("value").cast("string")  # bytes that are not text are no number, so they need no replacing
     chunk = F.floor(F.col("offset") / F.lit(int(chunk_offsets)))
     recs = records.where(F.col("value").isNotNull()).select(
         series_key(series).alias(SERIES_KEY), "topic", "partition", chunk.alias("chunk"), "offset", "value")
@@ -99,7 +99,7 @@ def parsed_records(records: DataFrame, series: Column | None = None,
                 .where(~F.col("previous").eqNullSafe(F.col("offset"))).drop("previous"))
     # Counted after the shuffle: both sides of the join in with_start_ordinals then read the same one.
     counted = ([parse_values(text).alias("vals"), count(parse_values(text)).alias("n")] if count
-               else ["value", count_values(F.col("value").cast("string")).alias("n")])
+               else ["value", count_values(text).alias("n")])
     recs = recs.select(SERIES_KEY, *_ORDER, "offset", *counted).withColumn("inside", _values_before())
     return recs.select(SERIES_KEY, *_ORDER, "offset", "vals" if count else parse_values(text).alias("vals"), "n", "inside",
                        F.when(F.col(SERIES_KEY) != "", F.substr(SERIES_KEY, F.lit(2))).alias(SERIES))

@@ -33,3 +33,14 @@ def test_records_move_once_to_be_numbered(spark, capsys, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     plan = capsys.readouterr().out
     assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_bytes_that_are_no_text_only_spoil_their_field(spark, capsys):
+    # Deliberately broken UTF-8, made up for the test.
+    values = [b"1;\xff2;3", b"4;\xe2\x82;5", b"\xc3;6\xff", b"7;;8"]
+    rows = [(b"d", value, "t", 0, offset) for offset, value in enumerate(values)]
+    parsed = parsed_records(spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long"))
+    got = {r.offset: (r.vals, r.n) for r in parsed.collect()}
+    assert got == {0: ([1.0, None, 3.0], 3), 1: ([4.0, None, 5.0], 3), 2: ([None, None], 2), 3: ([7.0, 8.0], 2)}
+    parsed.select("vals").explain()
+    assert capsys.readouterr().out.count("makeValid") == 1  # only the key is searched for broken text
